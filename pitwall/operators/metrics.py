@@ -40,20 +40,21 @@ def _join_totals(df: DataFrame, totals: DataFrame, by: list[str], single: bool)
 def class_totals(scored: DataFrame, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(label) == 1).alias("P"),
-        F.count_if(F.col(label) != 1).alias("N"),
+        F.count_if(F.col(label) == 1).alias("pos_total"),
+        F.count_if(F.col(label) != 1).alias("neg_total"),
     )
 
 
 def threshold_table(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct score per group with p, n, tp, fp, the 1-based index from the top, P and N."""
+    """One row per distinct score per group: pos, neg, tp, fp, the 1-based index ``idx`` from the top, and the
+    group's pos_total and neg_total."""
     df, grp, single = _grouping(scored, by)
     t = df.groupBy(*grp, score).agg(
-        F.count_if(F.col(label) == 1).alias("p"),
-        F.count_if(F.col(label) != 1).alias("n"),
+        F.count_if(F.col(label) == 1).alias("pos"),
+        F.count_if(F.col(label) != 1).alias("neg"),
     )
-    t = running_totals(t, [(score, False)], sums=["p", "n"], group=grp, rank_col="idx")
-    t = t.withColumnRenamed("cum_p", "tp").withColumnRenamed("cum_n", "fp")
+    t = running_totals(t, [(score, False)], sums=["pos", "neg"], group=grp, rank_col="idx")
+    t = t.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
     totals = class_totals(df, label, grp).drop("rows")
     return _join_totals(t, totals, grp, single)
 
@@ -67,10 +68,10 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: S
     _, grp, _ = _grouping(scored, by)
     t = threshold_table(scored, label, score, by)
     area = t.groupBy(*grp).agg(
-        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_a"),
-        F.first("P").alias("P"), F.first("N").alias("N"),
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)).alias("_a"),
+        F.first("pos_total").alias("pos_total"), F.first("neg_total").alias("neg_total"),
     )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_a") / (F.col("P").cast("double") * F.col("N")))
+    auc = F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0), F.col("_a") / (F.col("pos_total").cast("double") * F.col("neg_total")))
     return _finish(area, by, [auc.alias("roc_auc")])
 
 
@@ -79,9 +80,9 @@ def average_precision(scored: DataFrame, label: str = "label", score: str = "sco
     _, grp, _ = _grouping(scored, by)
     t = threshold_table(scored, label, score, by)
     s = t.groupBy(*grp).agg(
-        F.sum(F.col("p") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"), F.first("P").alias("P")
+        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"), F.first("pos_total").alias("pos_total")
     )
-    return _finish(s, by, [F.when(F.col("P") > 0, F.col("_s") / F.col("P")).alias("average_precision")])
+    return _finish(s, by, [F.when(F.col("pos_total") > 0, F.col("_s") / F.col("pos_total")).alias("average_precision")])
 
 
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
@@ -92,17 +93,17 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by:
     """
     _, grp, _ = _grouping(scored, by)
     t = threshold_table(scored, label, score, by)
-    nxt = t.select(*grp, (F.col("idx") - 1).alias("idx"), F.col("p").alias("_np"), F.col("n").alias("_nn"))
+    nxt = t.select(*grp, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("_np"), F.col("neg").alias("_nn"))
     j = t.join(nxt, [*grp, "idx"], "left")
-    keep = (F.col("idx") == 1) | F.col("_np").isNull() | (F.col("p") != F.col("_np")) | (F.col("n") != F.col("_nn"))
-    kept = j.where(keep).select(*grp, score, "tp", "fp", "P", "N")
+    keep = (F.col("idx") == 1) | F.col("_np").isNull() | (F.col("pos") != F.col("_np")) | (F.col("neg") != F.col("_nn"))
+    kept = j.where(keep).select(*grp, score, "tp", "fp", "pos_total", "neg_total")
     kept = running_totals(kept, [(score, False)], group=grp, rank_col="point")
     pts = kept.select(
         *grp,
         F.col("point").cast("int").alias("point"),
         F.col(score).alias("threshold"),
-        F.try_divide(F.col("fp"), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide(F.col("tp"), F.col("P").cast("double")).alias("tpr"),
+        F.try_divide(F.col("fp"), F.col("neg_total").cast("double")).alias("fpr"),
+        F.try_divide(F.col("tp"), F.col("pos_total").cast("double")).alias("tpr"),
     )
     origin = t.select(*grp).distinct().select(
         *grp, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
@@ -115,7 +116,7 @@ def pr_curve(scored: DataFrame, label: str = "label", score: str = "score", by:
     """Precision and recall at every distinct score, plus the end point (recall 0, precision 1)."""
     _, grp, _ = _grouping(scored, by)
     t = threshold_table(scored, label, score, by)
-    rec = F.when(F.col("P") > 0, F.col("tp") / F.col("P").cast("double")).otherwise(F.lit(1.0))
+    rec = F.when(F.col("pos_total") > 0, F.col("tp") / F.col("pos_total").cast("double")).otherwise(F.lit(1.0))
     pts = t.select(
         *grp, F.col(score).alias("threshold"),
         (F.col("tp") / (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
@@ -202,7 +203,7 @@ def lift_gains(scored: DataFrame, label: str = "label", score: str = "score",
     Rows are ranked by score (highest first, ties by ``tiebreak``); bin size is
     ceil(rows / n_bins), so fewer bins than asked can result. Fails without positives.
     """
-    tot = scored.agg(F.count(F.lit(1)).alias("R"), F.count_if(F.col(label) == 1).alias("P")).first()
+    tot = scored.agg(F.count(F.lit(1)).alias("R"), F.count_if(F.col(label) == 1).alias("pos_total")).first()
     R, P = tot["R"], tot["P"]
     if R == 0 or P == 0:
         raise ValueError("no positive rows: lift is undefined")
@@ -259,3 +260,21 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
         F.col(label).alias("label"), "rows",
         (F.sum("rows").over(w) / (F.count(F.lit(1)).over(w) * F.col("rows"))).cast("double").alias("weight"),
     )
+
+
+def threshold_labels(df: DataFrame, score: str = "score", threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``pred_strict`` (threshold negative) and ``pred_inclusive`` (threshold positive); NaN gives NULL."""
+    s = F.when(~F.isnan(F.col(score)), F.col(score))
+    return df.withColumns({
+        "pred_strict": predict(s, threshold, inclusive=False),
+        "pred_inclusive": predict(s, threshold, inclusive=True),
+    })
+
+
+def score_summary(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Rows, mean score and observed positive share per group (calibration at a glance)."""
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("podium_share"),
+    )
