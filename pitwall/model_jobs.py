@@ -14,7 +14,10 @@ from pitwall.operators.prepare import IN_RACE_COLUMNS, LEAKAGE_COLUMNS, training
 from pitwall.plans import scoring, training
 from pitwall.plans.features import FEATURE_COLUMNS, build_feature_table, preview
 from pitwall.sources.bundle import bundle_exists, load_bundle, save_bundle
+from pitwall.session import fresh_dir
 from pitwall.sources.catalog import load_catalog, load_table
+from pitwall.sources.export import export_csv
+from pitwall.sources.ingest import ingest_catalog
 from pitwall.sources.store import read_table, table_path, write_table
 
 HOLDOUT_YEAR = 2025
@@ -154,3 +157,13 @@ def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def feature_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feature table as one headed CSV in canonical order plus a 200-row preview."""
+    return export_csv(features(spark, root), fresh_dir(spark, "feature_csv"))
+
+
+def raw_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Write typed tables and quarantines of the raw catalog; one summary row per table."""
+    return ingest_catalog(spark, root, fresh_dir(spark, "ingest"))

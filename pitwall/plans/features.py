@@ -48,12 +48,27 @@ def _nulls(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select("*", *[F.lit(None).cast(OPTIONAL_TYPES[n]).alias(n) for n in names])
 
 
+def _in_seasons(df: DataFrame | None, races: DataFrame, years: list[int]) -> DataFrame | None:
+    if df is None:
+        return None
+    keep = races.where(F.col("year").isin(*years)).select("raceId")
+    return df.join(keep, "raceId", "left_semi")
+
+
 def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int = MIN_YEAR,
-                        strict_team_time: bool = False) -> DataFrame:
-    """Build the feature table from a catalog mapping (see ``pitwall.sources.catalog``)."""
+                        strict_team_time: bool = False, seasons: list[int] | None = None) -> DataFrame:
+    """Build the feature table from a catalog mapping (see ``pitwall.sources.catalog``).
+
+    With ``seasons`` only rows of those seasons are produced: histories still look at every
+    start, but the side facts (qualifying, sprints, pit stops, laps, standings) are read only
+    for the seasons being produced.
+    """
     results, races = tables.get("results"), tables.get("races")
     if results is None or races is None:
         raise ValueError("the feature table needs the races and results tables")
+    if seasons is not None:
+        side = ("qualifying", "sprint_results", "pit_stops", "lap_times", "driver_standings", "constructor_standings")
+        tables = {**tables, **{n: _in_seasons(tables.get(n), races, list(seasons)) for n in side}}
     st = starts(results, races, min_year)
 
     base = st.select(
@@ -116,7 +131,7 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
     else:
         base = _nulls(base, ["lap_ms_mean", "lap_ms_std", "laps_completed"])
 
-    out = base
+    out = base if seasons is None else base.where(F.col("year").isin(*seasons))
     for p in parts:
         out = out.join(p, KEY, "left")
     return out.select(*FEATURE_COLUMNS)
