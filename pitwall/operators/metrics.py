@@ -204,7 +204,7 @@ def lift_gains(scored: DataFrame, label: str = "label", score: str = "score",
     ceil(rows / n_bins), so fewer bins than asked can result. Fails without positives.
     """
     tot = scored.agg(F.count(F.lit(1)).alias("R"), F.count_if(F.col(label) == 1).alias("pos_total")).first()
-    R, P = tot["R"], tot["P"]
+    R, P = tot["R"], tot["pos_total"]
     if R == 0 or P == 0:
         raise ValueError("no positive rows: lift is undefined")
     size = math.ceil(R / n_bins)
