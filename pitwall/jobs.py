@@ -83,7 +83,7 @@ def latest_season_per_circuit(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_row_per_driver(spark: SparkSession, root: str) -> DataFrame:
     """Each driver's last start at each circuit in the circuit's latest season."""
-    known = F.broadcast(_t(spark, root, "circuits").select("circuitId"))
+    known = _t(spark, root, "circuits").select("circuitId")
     st = _starts(spark, root).join(known, "circuitId", "left_semi")
     return scenarios.latest_rows(st, ["circuitId"]).select("circuitId", "driverId", "raceId", "year")
 

@@ -56,9 +56,13 @@ def _bundle_path(spark: SparkSession, root: str) -> str:
     return table_path(spark, "bundles", root)
 
 
-def train_and_select(spark: SparkSession, root: str) -> DataFrame:
-    """Fit both ensembles on one split, evaluate, select the better, save bundle and metrics."""
-    run = training.train_and_select(features(spark, root))
+def train_and_select(spark: SparkSession, root: str, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Fit both ensembles on one split, evaluate, select the better, save bundle and metrics.
+
+    Seasons from ``holdout_year`` on are left out of training and testing, so the hold-out
+    evaluation scores a season the selected model has never seen.
+    """
+    run = training.train_and_select(features(spark, root).where(F.col("year") < holdout_year))
     path = _bundle_path(spark, root)
     save_bundle(spark, path, run.models, run.winner, run.columns)
     return write_table(run.metrics, f"{path}_metrics")

@@ -69,7 +69,7 @@ def outcome_flags(current: DataFrame, status: DataFrame | None) -> DataFrame:
     if status is None:
         fin = F.lit(1)
     else:
-        df = df.join(F.broadcast(status.select("statusId", "status")), "statusId", "left")
+        df = df.join(status.select("statusId", "status"), "statusId", "left")
         fin = finished_flag(F.col("status"))
     return df.select(
         "raceId", "driverId",
@@ -88,7 +88,7 @@ def named_results(current: DataFrame, drivers: DataFrame, constructors: DataFram
     """
     d = drivers.select("driverId", "forename", "surname")
     c = constructors.select("constructorId", F.col("name").alias("constructor_name"))
-    s = F.broadcast(status.select("statusId", "status"))
+    s = status.select("statusId", "status")
     return (
         current.select("raceId", "driverId", "constructorId", "statusId")
         .join(d, "driverId", "left")
@@ -105,9 +105,7 @@ def race_calendar(races: DataFrame, circuits: DataFrame | None, min_year: int =
     )
     if circuits is None:
         return _null_cols(r, "circuit_name string, circuit_country string")
-    c = F.broadcast(
-        circuits.select("circuitId", F.col("name").alias("circuit_name"), F.col("country").alias("circuit_country"))
-    )
+    c = circuits.select("circuitId", F.col("name").alias("circuit_name"), F.col("country").alias("circuit_country"))
     return r.join(c, "circuitId", "left").select(
         "raceId", "seriesId", "year", "round", "circuitId", "race_date", "circuit_name", "circuit_country"
     )

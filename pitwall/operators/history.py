@@ -79,7 +79,7 @@ def reliability(starts: DataFrame, status: DataFrame | None) -> DataFrame:
     if status is None:
         s = s.withColumn("did_finish", F.lit(1))
     else:
-        st = F.broadcast(status.select("statusId", "status"))
+        st = status.select("statusId", "status")
         s = s.join(st, "statusId", "left").withColumn("did_finish", finished_flag(F.col("status")))
     s = with_position(s, ["driverId"], "race_date", ["raceId"], totals=["did_finish"], pos_col="_dpos")
     s = s.withColumnRenamed("prior_did_finish", "_d_fin").drop("prior_n_did_finish")
@@ -105,7 +105,7 @@ def track_history(starts: DataFrame, circuits: DataFrame | None) -> DataFrame:
     s = _outcomes(starts)
     if circuits is None:
         return s.select("raceId", "driverId", "circuitId", F.lit(None).cast("double").alias("driver_track_hist_finish"))
-    known = s.join(F.broadcast(circuits.select("circuitId").distinct()), "circuitId", "left_semi")
+    known = s.join(circuits.select("circuitId").distinct(), "circuitId", "left_semi")
     h = with_position(known, ["driverId", "circuitId"], "race_date", ["raceId"], totals=["positionOrder"])
     h = h.select(
         "raceId",

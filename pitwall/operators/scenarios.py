@@ -14,17 +14,17 @@ def replay_menu(results: DataFrame, races: DataFrame, circuits: DataFrame, min_y
     """Distinct (circuit name, season) pairs that have results, for choosing a past race."""
     r = races.where(F.col("year") >= min_year).select("raceId", "year", "circuitId")
     r = r.join(results.select("raceId"), "raceId", "left_semi")
-    c = F.broadcast(circuits.select("circuitId", F.col("name").alias("circuit_name")))
+    c = circuits.select("circuitId", F.col("name").alias("circuit_name"))
     return r.join(c, "circuitId", "inner").select("circuit_name", "year").distinct()
 
 
 def latest_season_per_circuit(current: DataFrame, races: DataFrame, circuits: DataFrame, min_year: int = 2014) -> DataFrame:
     """Per circuit: the latest season with current results there, its race count and entry count."""
     r = races.where(F.col("year") >= min_year).select("raceId", "year", "circuitId")
-    r = r.join(F.broadcast(circuits.select("circuitId")), "circuitId", "left_semi")
+    r = r.join(circuits.select("circuitId"), "circuitId", "left_semi")
     per_race = current.groupBy("raceId").agg(F.count(F.lit(1)).alias("entries")).join(r, "raceId")
     last = per_race.groupBy("circuitId").agg(F.max("year").alias("latest_year"))
-    latest = per_race.join(F.broadcast(last), "circuitId").where(F.col("year") == F.col("latest_year"))
+    latest = per_race.join(last, "circuitId").where(F.col("year") == F.col("latest_year"))
     return latest.groupBy("circuitId", "latest_year").agg(
         F.count(F.lit(1)).alias("races"), F.sum("entries").cast("bigint").alias("entries")
     )
@@ -35,12 +35,13 @@ def latest_rows(df: DataFrame, site: Sequence[str], entity: Sequence[str] = ("dr
     """Each entity's last row at each site within the site's latest season.
 
     The latest season of a site is its largest year; within it, the row with the latest
-    date is kept, a missing date counting as latest, ties to the larger raceId. Sites are
-    circuits, a fixed-size dimension, so the per-site table is broadcast.
+    date is kept, a missing date counting as latest, ties to the larger raceId. The per-site table has one
+    row per site; Spark broadcasts it when its measured size is under the broadcast threshold
+    and falls back to a sort-merge join otherwise.
     """
     site = list(site)
     last = df.groupBy(*site).agg(F.max(year_col).alias("_latest"))
-    latest = df.join(F.broadcast(last), site).where(F.col(year_col) == F.col("_latest")).drop("_latest")
+    latest = df.join(last, site).where(F.col(year_col) == F.col("_latest")).drop("_latest")
     return first_per_key(
         latest,
         [*site, *entity],
@@ -73,7 +74,7 @@ def race_slice(current: DataFrame, races: DataFrame, circuits: DataFrame, track:
     """
     wanted = track.strip().lower()
     c = circuits.where(F.lower(F.trim(F.col("name"))) == F.lit(wanted)).select("circuitId")
-    r = races.where(F.col("year") == year).select("raceId", "circuitId").join(F.broadcast(c), "circuitId", "left_semi")
+    r = races.where(F.col("year") == year).select("raceId", "circuitId").join(c, "circuitId", "left_semi")
     out = current.join(r.select("raceId"), "raceId", "left_semi").select(
         "raceId", "driverId", "constructorId", "grid", "positionOrder"
     )

@@ -77,8 +77,8 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
     )
     circuits = tables.get("circuits")
     if circuits is not None:
-        c = F.broadcast(circuits.select(
-            "circuitId", F.col("name").alias("circuit_name"), F.col("country").alias("circuit_country")))
+        c = circuits.select(
+            "circuitId", F.col("name").alias("circuit_name"), F.col("country").alias("circuit_country"))
         base = base.join(c, "circuitId", "left")
     else:
         base = _nulls(base, ["circuit_name", "circuit_country"])
@@ -97,7 +97,7 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
         base = _nulls(base, ["constructor_name"])
     status = tables.get("status_codes")
     if status is not None:
-        base = base.join(F.broadcast(status.select("statusId", "status")), "statusId", "left")
+        base = base.join(status.select("statusId", "status"), "statusId", "left")
         fin = finished_flag(F.col("status"))
     else:
         fin = F.lit(1)
