@@ -139,7 +139,7 @@ SWEEP_GRID = {
 def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Test metrics of both ensembles across tree counts and depths, on one shared split."""
     split, columns = training.split_matrix(features(spark, root))
-    train = training.stable_order(split.where(F.col("split") == "train")).persist()
+    train = training.training_rows(split)
     test = split.where(F.col("split") == "test")
     parts = []
     try:

@@ -30,6 +30,8 @@ BOOSTED_PARAMS: dict = {
 }
 # Memory for split statistics per task; smaller values mean more passes over the data.
 TREE_MEMORY_MB = 128
+# Rows per task of a tree fit; below this, per-job scheduling outweighs the work of a level.
+ROWS_PER_TRAINING_TASK = 4096
 # Random forest: 300 trees of depth 12, two rows per leaf, square-root features, seed 42.
 FOREST_PARAMS: dict = {
     "numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 2, "featureSubsetStrategy": "sqrt",
@@ -84,9 +86,28 @@ def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
                                                                            "probability", "prediction")
 
 
-def stable_order(df: DataFrame, keys: Sequence[str] = ("race_key", "driverId")) -> DataFrame:
+def stable_order(df: DataFrame, keys: Sequence[str] = ("race_key", "driverId"),
+                 partitions: int | None = None) -> DataFrame:
     """Hash-partition by key and sort inside partitions, so a seeded fit repeats on the same data."""
-    return df.repartition(*keys).sortWithinPartitions(*keys)
+    parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return parted.sortWithinPartitions(*keys)
+
+
+def training_partitions(df: DataFrame) -> int:
+    """Partitions for a tree fit: one per ``ROWS_PER_TRAINING_TASK`` rows, at most one per core.
+
+    Every tree level is a Spark job over the cached training rows, so a fit runs thousands
+    of jobs; with few rows per task their scheduling, not the split statistics, takes the time.
+    """
+    rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-rows // ROWS_PER_TRAINING_TASK)))
+
+
+def training_rows(split: DataFrame) -> DataFrame:
+    """The training part of a split, sized by ``training_partitions``, ordered and persisted."""
+    train = split.where(F.col("split") == "train")
+    return stable_order(train, partitions=training_partitions(train)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def split_matrix(features: DataFrame, drop: Sequence[str] = LEAKAGE_COLUMNS, test_share: float = 0.2,
@@ -117,7 +138,7 @@ def train_and_select(features: DataFrame, boosted_params: Mapping | None = None,
                      forest_params: Mapping | None = None, drop: Sequence[str] = LEAKAGE_COLUMNS) -> TrainingRun:
     """Split, fit both ensembles on the training part, evaluate on the test part and select."""
     split, columns = split_matrix(features, drop)
-    train = stable_order(split.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(split)
     test = split.where(F.col("split") == "test")
     try:
         models = {
