@@ -1,8 +1,9 @@
 """The per-entry feature table: one row per start, 42 columns, from the twelve raw tables.
 
-The plan is one lazy DataFrame. Side facts (qualifying, sprint, pit, laps, standings) are
-reduced to one row per (raceId, driverId) before they are joined, and every join on that key
-reuses one hash partitioning of the base, so the base is shuffled once for all of them.
+The starts are checkpointed once; the rest is one lazy DataFrame. Side facts (qualifying,
+sprint, pit, laps, standings) are reduced to one row per (raceId, driverId) before they are
+joined, and every join on that key reuses one hash partitioning of the base, so the base is
+shuffled once for all of them.
 History features use the skew-safe two-level positions of ``pitwall.operators.sequence``.
 Only ``races`` and ``results`` are required; an absent optional table leaves its columns NULL
 (``did_finish`` is 1 without a status table).
@@ -19,6 +20,7 @@ from pitwall.functions.flags import finished_flag, podium_flag, win_flag
 from pitwall.functions.parsing import iso_date
 from pitwall.operators import enrich, history, summaries
 from pitwall.operators.entries import MIN_YEAR, starts
+from pitwall.session import shared_dir
 
 # Column order of the feature table.
 FEATURE_COLUMNS = (
@@ -56,9 +58,14 @@ def _in_seasons(df: DataFrame | None, races: DataFrame, years: list[int]) -> Dat
 
 
 def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int = MIN_YEAR,
-                        strict_team_time: bool = False, seasons: list[int] | None = None) -> DataFrame:
+                        strict_team_time: bool = False, seasons: list[int] | None = None,
+                        cut_lineage: bool = True) -> DataFrame:
     """Build the feature table from a catalog mapping (see ``pitwall.sources.catalog``).
 
+    With ``cut_lineage`` the starts (current results joined to their races) are checkpointed
+    below ``spark.checkpoint.dir`` before the history features read them; without it the
+    whole table stays one lazy plan.
+
     With ``seasons`` only rows of those seasons are produced: histories still look at every
     start, but the side facts (qualifying, sprints, pit stops, laps, standings) are read only
     for the seasons being produced.
@@ -70,6 +77,11 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
         side = ("qualifying", "sprint_results", "pit_stops", "lap_times", "driver_standings", "constructor_standings")
         tables = {**tables, **{n: _in_seasons(tables.get(n), races, list(seasons)) for n in side}}
     st = starts(results, races, min_year)
+    if cut_lineage:
+        # Every history feature reads the starts; writing them once keeps the current-version
+        # merge and the race join from being recomputed for each of them.
+        shared_dir(st.sparkSession)
+        st = st.checkpoint(eager=True)
 
     base = st.select(
         "raceId", "driverId", "constructorId", "year", F.col("race_date").alias("date"), "circuitId", "statusId",
