@@ -21,6 +21,7 @@ def version_order() -> list:
     """Result versions, best first: latest updated_at (NULL oldest), then the larger resultId."""
     return [F.col("updated_at").desc_nulls_last(), F.col("resultId").desc_nulls_last()]
 
+
 UPSERT_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder", "points",
                   "statusId", "updated_at")
 
