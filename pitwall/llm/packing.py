@@ -26,8 +26,9 @@ from pitwall.llm.hashing import prefixes, span_hashes
 #: How the vocabulary's byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-SLOTS, HELD_TOKENS = 1 << 20, 8_000_000
+SLOTS, HELD_TOKENS = 1 << 22, 12_000_000
 POOL_TOKENS = 8_000_000
+SLAB_BYTES = 1 << 17
 FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
           ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 SCHEMA = ", ".join(f"{name} long" for name, _ in FIELDS)
@@ -40,11 +41,12 @@ _LATIN_LEAD = np.zeros(256, bool)
 _LATIN_LEAD[0xC3:0xCA] = True
 
 
-def cuts(text: np.ndarray) -> np.ndarray:
+def cuts(text: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Places in UTF-8 bytes where a token must start, so that the parts between them can be encoded alone.
 
-    These are: a space between a Latin letter or plain ASCII character and a Latin letter, an ASCII
-    character after a Latin letter, and a Latin letter after a single line break. Other places are left uncut.
+    These are: ``first``, where texts start; a space between a Latin letter or plain ASCII character and a
+    Latin letter; an ASCII character after a Latin letter; and a Latin letter after a single line break.
+    Other places are left uncut.
     """
     before, here = text[:-1], text[1:]
     lead = _LATIN_LEAD[text]
@@ -57,7 +59,7 @@ def cuts(text: np.ndarray) -> np.ndarray:
     at[1:] = ends[:-1] & _PLAIN[here]
     at[1:-1] |= (text[1:-1] == 32) & solid[:-2] & starts[2:]
     at[2:] |= (text[1:-1] == 10) & solid[:-2] & starts[2:]
-    at[:1] = True
+    at[first[first < len(text)]] = True
     return np.flatnonzero(at)
 
 
@@ -71,21 +73,20 @@ class Encoder:
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.begin, self.length = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        self.keys, self.begin, self.length = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         self.ids, self.used = np.zeros(HELD_TOKENS, "<u4"), 0
 
-    def encode(self, raw: bytes) -> np.ndarray:
-        if not raw:
-            return np.zeros(0, "<u4")
-        if END_OF_TEXT.encode() in raw:
-            return np.array(self.bpe.encode(raw.decode(), allowed_special="all"), "<u4")
-        text = np.frombuffer(raw, np.uint8)
-        start = cuts(text)
-        end = np.append(start[1:], len(text))
-        if len(text) + self.used > HELD_TOKENS:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each text; many short texts at once take less time than one by one."""
+        raw = b"".join(texts)
+        if END_OF_TEXT.encode() in raw or len(raw) > HELD_TOKENS // 2:
+            return [np.array(self.bpe.encode(t.decode(), allowed_special="all"), "<u4") for t in texts]
+        if len(raw) + self.used > HELD_TOKENS:
             self.clear()
-            if len(text) > HELD_TOKENS:
-                return np.array(self.bpe.encode_ordinary(raw.decode()), "<u4")
+        text = np.frombuffer(raw, np.uint8)
+        first = np.cumsum([0, *map(len, texts)])
+        start = cuts(text, first)
+        end = np.append(start[1:], len(text))[: len(start)]
         key = span_hashes(prefixes(text), start, end)
         slot = (key & np.uint64(SLOTS - 1)).astype(np.int64)
         begin, length = self.begin[slot], self.length[slot]
@@ -97,8 +98,9 @@ class Encoder:
                 self.keys[s], self.begin[s], self.length[s] = key[k], self.used, len(ids)
                 self.used += len(ids)
             begin[k], length[k] = self.begin[s], self.length[s]
-        done = np.cumsum(length)
-        return self.ids[np.repeat(begin - done + length, length) + np.arange(done[-1])]
+        done = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
+        return np.split(ids, done[np.searchsorted(start, first[1:-1])])
 
 
 @lru_cache(2)
@@ -147,6 +149,21 @@ def pack_vectors(tokens: np.ndarray, prompt: np.ndarray, limits: tuple[int, int,
         yield bin_
 
 
+def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows with their texts as bytes, in lists of about ``SLAB_BYTES`` of text."""
+    rows, held = [], 0
+    for batch in batches:
+        texts = batch.column(1).cast(pa.binary())
+        for doc_id, text, free in zip(batch.column(0), texts, batch.column(2), strict=True):
+            rows.append((doc_id.as_py(), text.as_py(), free.as_py()))
+            held += len(rows[-1][1] or b"")
+            if held >= SLAB_BYTES:
+                yield rows
+                rows, held = [], 0
+    if rows:
+        yield rows
+
+
 def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments: int = 64, max_loss_tokens: int | None = None,
          min_piece: int = 8, end_id: int = 0) -> DataFrame:
     """Pack every document into sequences of at most ``max_tokens`` tokens.
@@ -196,16 +213,14 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments:
         encode, end = encoder(ranks).encode, np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         pool, held = [], 0
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            for doc_id, text, free in zip(batch.column(0), texts, batch.column(2), strict=True):
-                ids = np.concatenate([encode(text.as_py() or b""), end])
-                pool.append((doc_id.as_py(), ids, max(0, free.as_py() or 0)))
-                held += len(ids)
-                if held >= POOL_TOKENS:
-                    out, sequence = packed(pool, sequence)
-                    yield out
-                    pool, held = [], 0
+        for rows in slabs(batches):
+            ids = encode([text or b"" for _, text, _ in rows])
+            pool += [(doc_id, np.concatenate([x, end]), max(0, free or 0)) for (doc_id, _, free), x in zip(rows, ids, strict=True)]
+            held += sum(map(len, ids))
+            if held >= POOL_TOKENS:
+                out, sequence = packed(pool, sequence)
+                yield out
+                pool, held = [], 0
         if pool:
             yield packed(pool, sequence)[0]
 
