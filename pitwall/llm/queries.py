@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.interleave import interleave
+from pitwall.llm.language import identify, learn_profiles
+from pitwall.llm.neardup import near_duplicates
 from pitwall.llm.packing import pack
+from pitwall.llm.personal import KINDS, find_personal_data, span_list
 from pitwall.llm.warc import read_archives, write_archives
 from pitwall.session import fresh_dir
 
@@ -35,3 +38,26 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of sequences of 1024 tokens."""
     return pack(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from profiles learned on three quarters of the labelled ones."""
+    docs = table(spark, root, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in every document, plain and disguised, with counts of the plain ones."""
+    found = find_personal_data(table(spark, root, "documents")).select("doc_id", "spans")
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(span_list(plain), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["disguised"])).alias("n_disguised"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document, on four-word shingles."""
+    return near_duplicates(table(spark, root, "documents"), words=4)
