@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.decontaminate import contamination
 from pitwall.llm.interleave import interleave
 from pitwall.llm.language import identify, learn_profiles
 from pitwall.llm.neardup import near_duplicates
@@ -61,3 +62,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document, on four-word shingles."""
     return near_duplicates(table(spark, root, "documents"), words=4)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
