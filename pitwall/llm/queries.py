@@ -13,6 +13,7 @@ from pitwall.llm.language import identify, learn_profiles
 from pitwall.llm.neardup import near_duplicates
 from pitwall.llm.packing import pack
 from pitwall.llm.personal import KINDS, find_personal_data, span_list
+from pitwall.llm.repeats import repeated_bytes, repeated_words
 from pitwall.llm.warc import read_archives, write_archives
 from pitwall.session import fresh_dir
 
@@ -69,3 +70,15 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     found = contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_byte_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without runs of 50 bytes that an earlier document has."""
+    return repeated_bytes(table(spark, root, "documents")).select(
+        "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_word_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without runs of 13 words that an earlier document has."""
+    return repeated_words(table(spark, root, "documents")).select(
+        "doc_id", F.col("n").alias("n_words"), "n_removed", "kept_sha256", "n_spans")
