@@ -11,6 +11,7 @@ from pitwall.llm.decontaminate import contamination
 from pitwall.llm.interleave import interleave
 from pitwall.llm.language import identify, learn_profiles
 from pitwall.llm.neardup import near_duplicates
+from pitwall.llm.neighbours import nearest
 from pitwall.llm.packing import pack
 from pitwall.llm.personal import KINDS, find_personal_data, span_list
 from pitwall.llm.repeats import repeated_bytes, repeated_words
@@ -82,3 +83,9 @@ def repeated_word_runs(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without runs of 13 words that an earlier document has."""
     return repeated_words(table(spark, root, "documents")).select(
         "doc_id", F.col("n").alias("n_words"), "n_removed", "kept_sha256", "n_spans")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, out of all."""
+    vectors = table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
