@@ -19,11 +19,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.hashing import mix, prefixes, span_hashes, word_hashes
-from pitwall.llm.shared import cut
+from pitwall.llm.shared import stored
 
 #: Text per bucket of keys and per group of documents.
 BUCKET_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
@@ -65,6 +66,21 @@ class Words(Bytes):
         return b" ".join(self.raw[x:y] for x, y in zip(self.start[a:b].tolist(), self.end[a:b].tolist(), strict=True))
 
 
+#: Compressed texts begin with these bytes, which no UTF-8 text does.
+COMPRESSED = b"(\xb5/\xfd"
+
+
+def compressed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel between tasks."""
+    squeeze = zstandard.ZstdCompressor().compress
+    return pa.array([t if (t := x.as_py() or b"").startswith(COMPRESSED) else squeeze(t) for x in texts], pa.binary())
+
+
+def plain(text: bytes | None) -> bytes:
+    text = text or b""
+    return zstandard.decompress(text) if text.startswith(COMPRESSED) else text
+
+
 def reaches(symbols: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
     """First and last window of each reach, the hash of its seed and a hash of all it covers."""
     if len(symbols) < window:
@@ -129,8 +145,8 @@ def _ask(find: Callable, buckets: int, groups: int) -> Callable:
         for batch in batches:
             docs, seeds, reach = [], [EMPTY], [EMPTY]
             for row in zip(*batch.columns, strict=True):
-                doc_id, *rest = (x.as_py() for x in row)
-                *_, s, r = find(*rest)
+                doc_id, text, places = (x.as_py() for x in row)
+                *_, s, r = find(plain(text), places)
                 docs.append(np.full(len(s), doc_id, np.int64))
                 seeds.append(s)
                 reach.append(r)
@@ -196,6 +212,7 @@ def _settle(symbols: type[Bytes], window: int, find: Callable) -> Callable:
 
         rows = []
         for doc_id, raw, before, places in zip(*(docs[c].to_pylist() for c in ("doc_id", "text", "covered", "open")), strict=True):
+            packed, raw = raw, plain(raw)
             first, last, seeds, reach = find(raw, places)
             keys = _key(seeds, reach)
             gone, part = told(COVERED, doc_id, keys), told(OPEN, doc_id, keys)
@@ -204,9 +221,9 @@ def _settle(symbols: type[Bytes], window: int, find: Callable) -> Callable:
             if part.any():
                 size = last[part] - first[part] + 1
                 at = np.repeat(first[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                rows.append((doc_id, None, None, None, None, None, raw, spans.astype("<i8").tobytes(), at.astype("<i8").tobytes()))
+                rows.append((doc_id, None, None, None, None, None, packed, spans.astype("<i8").tobytes(), at.astype("<i4").tobytes()))
                 continue
-            text = symbols(raw or b"")
+            text = symbols(raw)
             n = len(text.symbols)
             runs = _runs(spans[:, 0], spans[:, 1], n)
             kept = zip([0, *runs[:, 1].tolist()], [*runs[:, 0].tolist(), n], strict=True)
@@ -226,7 +243,7 @@ def remove_repeats(docs: DataFrame, symbols: type[Bytes], window: int, seed: int
     ``kept_sha256`` (of what is left) and ``removed``, the maximal runs taken out, as start and end.
 
     Null texts count as empty. Rows that repeat a ``doc_id`` don't count as each other's copies, and rows
-    without an id take no part. Equality is judged by hashes of 96 bits.
+    without an id take no part. Equality is judged by hashes: 64 bits within a task's batch, 96 between them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, groups = 1 + size // BUCKET_BYTES, 1 + size // GROUP_BYTES
@@ -235,13 +252,15 @@ def remove_repeats(docs: DataFrame, symbols: type[Bytes], window: int, seed: int
         asked = rows.where("doc_id is not null").select("doc_id", "text", "open").mapInArrow(_ask(find, buckets, groups), KEYS)
         answers = asked.groupBy("bucket").applyInArrow(_judge(groups, open_too), KEYS)
         number = F.arrow_udf(lambda ids: pa.array(_group(np.asarray(ids.fill_null(0)), groups)), "long")
-        return (rows.withColumn("bucket", number("doc_id")).groupBy("bucket").cogroup(answers.groupBy("bucket"))
+        text = F.arrow_udf(compressed, "binary")("text")
+        return (rows.withColumns({"bucket": number("doc_id"), "text": text}).groupBy("bucket").cogroup(answers.groupBy("bucket"))
                 .applyInArrow(_settle(symbols, window, find), RESULT))
 
-    whole = lambda raw, places: reaches(symbols(raw or b"").symbols, window, seed)
-    single = lambda raw, places: single_windows(symbols(raw or b"").symbols, window, np.frombuffer(places, "<i8"))
+    whole = lambda raw, places: reaches(symbols(raw).symbols, window, seed)
+    single = lambda raw, places: single_windows(symbols(raw).symbols, window, np.frombuffer(places, "<i4").astype(np.int64))
     none = F.lit(None).cast("binary")
-    first = cut(step(docs.select("doc_id", F.col("text").cast("binary").alias("text"), none.alias("covered"), none.alias("open")), whole, True))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), none.alias("covered"), none.alias("open"))
+    first = stored(step(rows, whole, True), "repeats")
     second = step(first.where("text is not null").select("doc_id", "text", "covered", "open"), single, False)
     return first.where("text is null").union(second).drop("text", "covered", "open")
 

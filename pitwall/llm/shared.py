@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitwall.session import shared_dir
+from pitwall.session import fresh_dir, shared_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -14,3 +14,10 @@ def cut(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as compressed Parquet in the shared folder, for results that hold texts."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
