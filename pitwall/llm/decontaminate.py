@@ -14,6 +14,8 @@ from pitwall.llm.shared import cut
 
 #: A word: letters a-z, digits and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same where A-Z haven't been lowered yet; enough to count words.
+ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The most benchmark terms that are sent to every executor; larger sets are joined by shuffling.
 BROADCAST_TERMS = 1_000_000
@@ -21,7 +23,9 @@ BROADCAST_TERMS = 1_000_000
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z as a-z; none for null."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, UPPER.lower()), F.lit(WORD), F.lit(0)),
+    # Lowering whole texts is faster, but right for plain ASCII only.
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)),
                       F.array().cast("array<string>"))
 
 
@@ -77,7 +81,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
             .select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
             .groupBy("doc_id").agg(F.count("*").alias("n_hit")))
     items = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    sizes = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    sizes = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(ANY_WORD)), F.lit(0)).cast("long").alias("n_words"))
     return sizes.join(hits.join(items, "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -7,6 +7,7 @@ there, or the whole length of the profile where it is missing. The nearest profi
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
+PART_CHARS = 1 << 17
 _SHIFT = 21  # bits of a code point
 
 
 @cache
 def letters() -> np.ndarray:
     """For each code point, its lower-case letter, or 0 where it is no letter."""
-    out = np.zeros(0x110000, np.int64)
+    out = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         if (char := chr(code)).isalpha():
             low = char.lower()
@@ -30,12 +32,44 @@ def letters() -> np.ndarray:
     return out
 
 
-def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The 1-, 2- and 3-grams of a text's words, each as one number, with their counts.
+def _parts(texts: Iterable[str]) -> Iterator[str]:
+    """Texts in parts that end at spaces, of about ``PART_CHARS`` each: short ones joined, long ones cut."""
+    held: list[str] = []
+    size = 0
+    for text in texts:
+        at = 0
+        while len(text) - at > PART_CHARS and (end := text.find(" ", at + PART_CHARS)) > 0:
+            yield text[at:end]
+            at = end
+        held.append(text[at:])
+        size += len(held[-1])
+        if size > PART_CHARS:
+            yield " ".join(held)
+            held, size = [], 0
+    yield " ".join(held)
+
+
+def ngrams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The 1-, 2- and 3-grams of the words of texts, each as one number, with their counts.
 
     Words are runs of letters with a gap, written 0, on either side.
     """
-    codes = letters()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    grams, counts = _ngrams("")
+    for part in _parts(texts):
+        new, n = _ngrams(part)
+        if not len(grams):
+            grams, counts = new, n
+        elif len(new):
+            both = np.concatenate([grams, new])
+            order = np.argsort(both, kind="stable")
+            both = both[order]
+            first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+            grams, counts = both[first], np.add.reduceat(np.concatenate([counts, n])[order], first)
+    return grams, counts
+
+
+def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = letters()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)].astype(np.int64)
     padded = np.concatenate([[0], codes, [0]])
     padded = padded[np.concatenate([[True], (padded[1:] != 0) | (padded[:-1] != 0)])]
     one, two = padded[padded != 0], padded[:-1] << _SHIFT | padded[1:]
@@ -72,8 +106,7 @@ def learn_profiles(docs: DataFrame, sample_per_language: int = 4000, max_languag
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for lang in sorted(set(langs)):
-                own = "\n".join(t for t, x in zip(batch.column(1).to_pylist(), langs, strict=True) if x == lang)
-                grams, counts = ngrams(own)
+                grams, counts = ngrams(t.as_py() for t, x in zip(batch.column(1), langs, strict=True) if x == lang)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
                                                  names=["lang", "gram", "n"])
 
@@ -100,7 +133,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
 
     def predict(text: str | None) -> tuple[str, float]:
-        best = _ranked(*ngrams(text or "")) if names else ()
+        best = _ranked(*ngrams([text or ""])) if names else ()
         if not len(best):
             return UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(known, best), len(known) - 1)

@@ -26,8 +26,8 @@ from pitwall.llm.hashing import prefixes, span_hashes
 #: How the vocabulary's byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-SLOTS, HELD_TOKENS = 1 << 22, 12_000_000
-POOL_TOKENS = 8_000_000
+SLOTS, HELD_TOKENS = 1 << 21, 8_000_000
+POOL_TOKENS = 4_000_000
 SLAB_BYTES = 1 << 17
 FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
           ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
@@ -103,7 +103,7 @@ class Encoder:
         return np.split(ids, done[np.searchsorted(start, first[1:-1])])
 
 
-@lru_cache(2)
+@lru_cache(1)
 def encoder(ranks: str) -> Encoder:
     return Encoder(ranks)
 
@@ -175,7 +175,7 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments:
     ``doc_tokens``, ``loss_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
     A null or empty text is the end id alone. Repeated rows are packed each. Each task leaves a partly
-    filled sequence per pool of 8 million tokens. An empty table gives an empty result.
+    filled sequence per pool of 4 million tokens. An empty table gives an empty result.
     """
     ranks = Path(tokenizer).read_text()
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
