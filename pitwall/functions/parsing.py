@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # An unsigned decimal number such as 12, 12.5, 12. or .5
 _DECIMAL = r"(\d+\.?\d*|\.\d+)"
 # Two or three colon-separated parts (M:S or H:M:S); only the first part may carry a minus.
-CLOCK_PATTERN = rf"^-?{_DECIMAL}(:{_DECIMAL}){{1,2}}$"
+CLOCK_PATTERN = rf"^-?{_DECIMAL}(:{_DECIMAL}){{1,2}}\z"
 # A plain unsigned decimal number of seconds.
-SECONDS_PATTERN = rf"^{_DECIMAL}$"
+SECONDS_PATTERN = rf"^{_DECIMAL}\z"
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

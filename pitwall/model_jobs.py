@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.prepare import IN_RACE_COLUMNS, LEAKAGE_COLUMNS, training_matrix as _matrix
+from pitwall.operators.prepare import IN_RACE_COLUMNS, LEAKAGE_COLUMNS, stratified_split, training_matrix as _matrix
+from pitwall.operators.metrics import lift_gains, report_by_model
 from pitwall.plans import scoring, training
 from pitwall.plans.features import FEATURE_COLUMNS, build_feature_table, preview
 from pitwall.sources.bundle import bundle_exists, load_bundle, save_bundle
@@ -65,9 +66,31 @@ def train_and_select(spark: SparkSession, root: str, holdout_year: int = HOLDOUT
     run = training.train_and_select(features(spark, root).where(F.col("year") < holdout_year))
     path = _bundle_path(spark, root)
     save_bundle(spark, path, run.models, run.winner, run.columns)
+    write_table(run.scored_test.withColumnRenamed("race_key", "raceId"), f"{path}_scores")
     return write_table(run.metrics, f"{path}_metrics")
 
 
+def trained_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The test rows with the scores of both trained models; an error before ``train_and_select``."""
+    scores = read_table(spark, f"{_bundle_path(spark, root)}_scores")
+    if scores is None:
+        raise FileNotFoundError("no scored test rows: train and save the models first")
+    return scores
+
+
+def trained_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision, recall and F-score of both trained models on the test part."""
+    return report_by_model(trained_scores(spark, root))
+
+
+def trained_model_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative gains and lift of both trained models over ten bins of the test part."""
+    scores = trained_scores(spark, root)
+    parts = [lift_gains(scores.where(F.col("model") == name)).select(F.lit(name).alias("model"), "bin", "cum_pop", "gains", "lift")
+             for name in training.MODEL_NAMES]
+    return parts[0].unionByName(parts[1])
+
+
 def trained_metrics(spark: SparkSession, root: str) -> DataFrame:
     path = _bundle_path(spark, root)
     m = read_table(spark, f"{path}_metrics")
@@ -94,8 +117,11 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, root: str, year: int = HOLDOUT_YEAR) -> DataFrame:
-    """Score one season with the saved winner; write per-row scores; return the summary row."""
-    b = _bundle(spark, root)
+    """Score one season with the saved winner; write per-row scores; return the summary row.
+
+    Without a saved bundle this fails: train first, with ``train_and_select``.
+    """
+    b = load_bundle(spark, _bundle_path(spark, root))
     season = features(spark, root).where(F.col("year") == year)
     scores, summary = scoring.holdout_evaluation(season, b)
     write_table(scores, table_path(spark, "holdout_scores", root, year))
@@ -137,8 +163,13 @@ SWEEP_GRID = {
 
 
 def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Test metrics of both ensembles across tree counts and depths, on one shared split."""
-    split, columns = training.split_matrix(features(spark, root))
+    """Metrics of both ensembles across tree counts and depths, to choose sizes by.
+
+    They are measured on a validation part of the training rows. The hold-out season and the test part
+    that ``train_and_select`` reports on stay unseen.
+    """
+    whole, columns = training.split_matrix(features(spark, root).where(F.col("year") < HOLDOUT_YEAR))
+    split = stratified_split(whole.where("split = 'train'").drop("split"), "label", ("race_key", "driverId"), 0.2, seed=43).checkpoint()
     train = training.training_rows(split)
     test = split.where(F.col("split") == "test")
     parts = []

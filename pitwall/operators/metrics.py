@@ -80,7 +80,7 @@ def average_precision(scored: DataFrame, label: str = "label", score: str = "sco
     _, grp, _ = _grouping(scored, by)
     t = threshold_table(scored, label, score, by)
     s = t.groupBy(*grp).agg(
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"), F.first("pos_total").alias("pos_total")
+        F.sum(F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"), F.first("pos_total").alias("pos_total")
     )
     return _finish(s, by, [F.when(F.col("pos_total") > 0, F.col("_s") / F.col("pos_total")).alias("average_precision")])
 
@@ -278,3 +278,21 @@ def score_summary(scored: DataFrame, by: Sequence[str], label: str = "label", sc
         F.avg(score).alias("mean_score"),
         F.avg(F.col(label).cast("double")).alias("podium_share"),
     )
+
+
+def report_by_model(scored: DataFrame) -> DataFrame:
+    """Per model and actual class: predicted counts, precision, recall, F-score and support.
+
+    A score of exactly 0.5 counts as negative. A class without rows has a row of zeros, and any zero
+    divisor gives 0.
+    """
+    count = lambda y, p: F.count_if((F.col("label") == y) & (predict(F.col("score")) == p))
+    cells = scored.groupBy("model").agg(*(count(y, p).alias(f"n{y}{p}") for y in (0, 1) for p in (0, 1)))
+    ratio = lambda a, b: F.when(b > 0, a / b).otherwise(F.lit(0.0))
+    rows = cells.select("model", F.inline(F.array(*(
+        F.struct(F.lit(y).alias("class"), F.col(f"n{y}0").alias("predicted_0"), F.col(f"n{y}1").alias("predicted_1"),
+                 F.col(f"n{y}{y}").alias("right"), (F.col(f"n0{y}") + F.col(f"n1{y}")).alias("predicted")) for y in (0, 1)))))
+    support = F.col("predicted_0") + F.col("predicted_1")
+    precision, recall = ratio(F.col("right"), F.col("predicted")), ratio(F.col("right"), support)
+    return rows.select("model", "class", "predicted_0", "predicted_1", precision.alias("precision"), recall.alias("recall"),
+                       ratio(2 * F.col("right"), F.col("predicted") + support).alias("f_score"), support.alias("support"))

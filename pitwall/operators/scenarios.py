@@ -69,11 +69,11 @@ class EmptySelection(ValueError):
 def race_slice(current: DataFrame, races: DataFrame, circuits: DataFrame, track: str, year: int) -> DataFrame:
     """Current entries of every race at circuit ``track`` in season ``year``.
 
-    The name matches after trimming surrounding spaces and ignoring letter case. Several
+    The name matches after trimming surrounding white space and ignoring letter case. Several
     races there that season, in any series, are all included. Nothing matching is an error.
     """
-    wanted = track.strip().lower()
-    c = circuits.where(F.lower(F.trim(F.col("name"))) == F.lit(wanted)).select("circuitId")
+    plain = lambda name: F.lower(F.regexp_replace(name, r"^\s+|\s+\z", ""))
+    c = circuits.where(plain(F.col("name")) == plain(F.lit(track))).select("circuitId")
     r = races.where(F.col("year") == year).select("raceId", "circuitId").join(c, "circuitId", "left_semi")
     out = current.join(r.select("raceId"), "raceId", "left_semi").select(
         "raceId", "driverId", "constructorId", "grid", "positionOrder"

@@ -25,7 +25,7 @@ def pit_summary(pit_stops: DataFrame) -> DataFrame:
     Exact repeated rows count once. A duration is seconds text (``23.456``) or clock text
     (``1:05.123``); markers and junk count 0, and the total is 0.0 when nothing converts.
     """
-    p = distinct_rows_by_entry(pit_stops)
+    p = distinct_rows_by_entry(pit_stops.select(*ENTRY_KEY, "stop", "duration"))
     secs = clock_seconds("duration", bare_seconds=True)
     return p.groupBy(*ENTRY_KEY).agg(
         F.count("stop").alias("pit_count"),
@@ -38,7 +38,7 @@ def lap_summary(lap_times: DataFrame) -> DataFrame:
 
     Exact repeated rows count once; the deviation is NULL with fewer than two timed laps.
     """
-    laps = distinct_rows_by_entry(lap_times.select("raceId", "driverId", "lap", "position", "time", "milliseconds"))
+    laps = distinct_rows_by_entry(lap_times.select(*ENTRY_KEY, "lap", "milliseconds"))
     return laps.groupBy(*ENTRY_KEY).agg(
         F.avg("milliseconds").alias("lap_ms_mean"),
         F.stddev_samp("milliseconds").alias("lap_ms_std"),

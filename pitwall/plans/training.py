@@ -94,14 +94,12 @@ def stable_order(df: DataFrame, keys: Sequence[str] = ("race_key", "driverId"),
 
 
 def training_partitions(df: DataFrame) -> int:
-    """Partitions for a tree fit: one per ``ROWS_PER_TRAINING_TASK`` rows, at most one per core.
+    """Partitions for a tree fit: one per ``ROWS_PER_TRAINING_TASK`` rows.
 
-    Every tree level is a Spark job over the cached training rows, so a fit runs thousands
-    of jobs; with few rows per task their scheduling, not the split statistics, takes the time.
+    Seeded sampling works by partition, so their number must follow from the rows alone: the same
+    rows then give the same model on any machine, and partitions stay the same size as rows grow.
     """
-    rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-rows // ROWS_PER_TRAINING_TASK)))
+    return max(1, -(-df.count() // ROWS_PER_TRAINING_TASK))
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -151,6 +149,7 @@ def train_and_select(features: DataFrame, boosted_params: Mapping | None = None,
     for name, model in models.items():
         s = score(model, test).select("race_key", "driverId", "label", "score", F.lit(name).alias("model"))
         scored = s if scored is None else scored.unionByName(s)
+    scored = scored.checkpoint()  # the metrics read the scores many times
     m = evaluate(scored).persist()
     winner = m.where("selected").select("name").first()["name"]
     return TrainingRun(models=models, columns=columns, scored_test=scored, metrics=m, winner=winner)

@@ -14,7 +14,9 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigge
     declared schema exactly as in batch reads. Every new file is read once.
     """
     stored = spark.read.parquet(path).schema
-    glob = path if any(ch in path for ch in "*?[{") else path.rstrip("/") + "*"
+    # A stream takes a single file only as a pattern; this one matches the path and nothing beside it.
+    exact = path.rstrip("/")
+    glob = path if any(ch in path for ch in "*?[{") else f"{exact[:-1]}[{exact[-1]}]"
     reader = spark.readStream.schema(stored)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

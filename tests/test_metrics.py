@@ -133,3 +133,12 @@ def test_select_best_tie_goes_to_boosted(spark):
     m = spark.createDataFrame([("forest", 0.8), ("boosted", 0.8)], "name string, roc_auc double")
     assert metrics.select_best(m).first()["name"] == "boosted"
     assert not math.isnan(0.0)
+
+
+def test_report_by_model(spark):
+    rows = [("a", 1, 0.9), ("a", 1, 0.5), ("a", 0, 0.6), ("a", 0, 0.1), ("a", 0, 0.2), ("b", 0, 0.3)]
+    out = metrics.report_by_model(spark.createDataFrame(rows, "model string, label int, score double"))
+    got = {(r["model"], r["class"]): tuple(r)[2:] for r in out.collect()}
+    assert got["a", 1] == (1, 1, 0.5, 0.5, 0.5, 2)
+    assert got["a", 0] == (2, 1, 2 / 3, 2 / 3, 2 / 3, 3)
+    assert got["b", 1] == (0, 0, 0.0, 0.0, 0.0, 0) and got["b", 0] == (1, 0, 1.0, 1.0, 1.0, 1)

@@ -9,7 +9,7 @@ from pitwall.functions.parsing import clock_seconds, iso_date
 CLOCK_CASES = [
     ("1:26.500", 86.5), (" 1:26.500 ", 86.5), ("1:02:03.5", 3723.5), ("1:75", 135.0), ("-1:30", -30.0),
     ("86.5", None), ("\\N", None), ("", None), ("1:", None), ("a:b", None), ("1d:30", None),
-    ("1:2:3:4", None), (None, None), ("DNF", None), ("--", None), ("0:01:21.123", 81.123),
+    ("1:2:3:4", None), (None, None), ("DNF", None), ("--", None), ("0:01:21.123", 81.123), ("1:26.5\n", None),
 ]
 
 

@@ -25,7 +25,7 @@ def test_feature_table_plan(feature_plan):
 
 def test_side_tables_are_pruned(spark, tiny):
     plan = jobs.lap_summary(spark, tiny)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<raceId:bigint,driverId:bigint,lap:int,position:int,time:string,milliseconds:bigint>" in plan
+    assert "ReadSchema: struct<raceId:bigint,driverId:bigint,lap:int,milliseconds:bigint>" in plan
     plan = jobs.fastest_lap_per_race(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(milliseconds)]" in plan
     assert "time:string" not in plan
