@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.shared import in_small_batches
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 PART_CHARS = 1 << 17
@@ -95,7 +97,7 @@ def learn_profiles(docs: DataFrame, sample_per_language: int = 4000, max_languag
     ``doc_id``, and from the ``max_languages`` most frequent languages. Rows without a language or a text
     are ignored; without any labelled row there are no profiles.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = (known.groupBy("lang").agg(F.count("*").alias("_rows"))
              .orderBy(F.desc("_rows"), "lang").limit(max_languages))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1e6)
@@ -148,5 +150,5 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                                           names=["lang", "score"])
 
-    return docs.withColumn("_found", language("text")).withColumns(
+    return in_small_batches(docs).withColumn("_found", language("text")).withColumns(
         {"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pitwall.llm.groups import components
 from pitwall.llm.hashing import LOWER, mix, prefixes, span_hashes, word_hashes
-from pitwall.llm.shared import cut
+from pitwall.llm.shared import cut, in_small_batches
 
 SLOTS, ROWS = 128, 4
 #: Elements that go through the steps together, and documents compared at once in a crowded bucket.
@@ -117,6 +117,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     elements = F.arrow_udf(
         lambda texts: pa.array([shingles(t.as_py(), words).view(np.int64) for t in texts.cast(pa.binary())], pa.list_(pa.int64())),
         T.ArrayType(T.LongType()))
+    docs = in_small_batches(docs)
     sketches = cut(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
     same = ["n_shingles", "low", "high"]
     found = sketches.where("n_shingles > 0 and doc_id is not null")

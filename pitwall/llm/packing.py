@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.hashing import prefixes, span_hashes
+from pitwall.llm.shared import in_small_batches
 
 #: How the vocabulary's byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -224,4 +225,4 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments:
         if pool:
             yield packed(pool, sequence)[0]
 
-    return docs.select("doc_id", "text", prompt).mapInArrow(run, SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text", prompt).mapInArrow(run, SCHEMA)

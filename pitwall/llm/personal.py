@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from pitwall.llm.shared import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
@@ -151,12 +153,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans are sorted by kind, in the order of ``KINDS``, and then by start. A null or empty text has
     none. Other columns and repeated rows stay as they are.
     """
-    return docs.withColumn("spans", _find_all("text"))
+    return in_small_batches(docs).withColumn("spans", _find_all("text"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; null texts stay null."""
-    return docs.withColumn("text", _redact_all("text"))
+    return in_small_batches(docs).withColumn("text", _redact_all("text"))
 
 
 def span_list(spans: Column) -> Column:

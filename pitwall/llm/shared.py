@@ -21,3 +21,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+#: The most text that goes to Python at once, where the session sets no limit itself.
+BATCH_BYTES = "4m"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session told to hand texts to Python in batches of ``BATCH_BYTES``.
+
+    Spark counts rows by default, so a batch of long texts could outgrow an executor. The setting stays
+    in the session, since plans are run after an operator has returned.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, BATCH_BYTES)
+    return df
