@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pitwall.llm.shared import cut
 
 #: A word: letters a-z, digits and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Named by what it holds; Java takes ten times as long for a class of all that it doesn't hold.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 #: The same where A-Z haven't been lowered yet; enough to count words.
-ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ANY_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The most benchmark terms that are sent to every executor; larger sets are joined by shuffling.
 BROADCAST_TERMS = 1_000_000
@@ -48,7 +49,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
     few = F.broadcast if terms.count() <= BROADCAST_TERMS else (lambda df: df)
     text = docs.select("doc_id", words_of(F.col("text")).alias("words"))
 
-    counts = (text.select(F.explode("words").alias("term")).join(few(terms), "term")
+    # Outer, as Spark would else cut each text a second time to leave out those without words. The joins drop them.
+    counts = (text.select(F.explode_outer("words").alias("term")).join(few(terms), "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     # A window with a term that no document has can't occur and drops out here.
     spread = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
@@ -61,7 +63,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
     reach = words - 1
     first = F.greatest(F.col("at") - reach, F.lit(0))
     index = cut(
-        text.select("doc_id", "words", F.posexplode("words").alias("at", "term"))
+        text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
         .join(few(wanted.select("term").distinct()), "term")
         .select("term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")))
     start = F.col("at") - F.col("offset")
