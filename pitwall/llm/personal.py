@@ -9,7 +9,8 @@ finding there is mapped back to the characters it came from.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,9 +36,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІЈЅοΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsABEKMHOPCTXIJSoABEZHIKMNOPTYX", strict=True))
 #: Full-width forms stand at a fixed distance from ASCII.
-TO_LATIN = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
+#: The last four count as Latin letters where case is ignored.
+TO_LATIN = str.maketrans(LOOKALIKES | dict(zip("ſıİK", "siIK", strict=True)) | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
 INVISIBLE = "\u00ad\u200b-\u200d\u2060\ufeff"
-ODD = re.compile(f"[{INVISIBLE}！-～{''.join(LOOKALIKES)}]")
 DIGITS = {w: str(k) for k, w in enumerate("zero one two three four five six seven eight nine".split())}
 _WORD = "(?:" + "|".join(DIGITS) + ")"
 _NAME = "[A-Za-z0-9-]{1,63}"
@@ -50,7 +51,6 @@ DISGUISES = re.compile(
     rf"|(?P<digits>\b{_WORD}(?:[ -]{_WORD})*+\b)",
     re.IGNORECASE,
 )
-HINTS = re.compile(r"\bdot\b|[\[({<] {0,2}at {0,2}[\])}>]|" + rf"\b{_WORD}(?:[ -]{_WORD}){{3}}")
 
 
 def _card(text: str) -> bool:
@@ -82,29 +82,38 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def undisguise(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and where each of its characters starts and ends in the original."""
-    plain = text.translate(TO_LATIN)  # one character for one
-    out: list[str] = []
-    start: list[int] = []
-    end: list[int] = []
+def undisguise(text: str) -> tuple[str, Callable[[int], tuple[int, int]]]:
+    """The text without disguises, and a function from a place in it to the start and end of its source."""
+    plain = text if text.isascii() else text.translate(TO_LATIN)  # one character for one
+    # Parts of the result: where each begins there, where its source begins, and where that ends if it is one disguise.
+    out, begin, source, end = [], [], [], []
+    size = done = 0
 
-    def put(chars: str, places: list[tuple[int, int]]) -> None:
-        out.append(chars)
-        start.extend(a for a, _ in places)
-        end.extend(b for _, b in places)
+    def put(chars: str, a: int, b: int | None = None) -> None:
+        nonlocal size
+        if chars:
+            out.append(chars)
+            begin.append(size)
+            source.append(a)
+            end.append(b)
+            size += len(chars)
 
-    done = 0
     for m in DISGUISES.finditer(plain):
-        put(plain[done: m.start()], [(k, k + 1) for k in range(done, m.start())])
+        put(plain[done: m.start()], done)
         if m.lastgroup == "digits":
-            words = [(w[0], m.start() + w.start(), m.start() + w.end()) for w in re.finditer("[A-Za-z]+", m[0])]
-            put("".join(DIGITS[w.lower()] for w, *_ in words), [(a, b) for _, a, b in words])
+            for w in re.finditer("[A-Za-z]+", m[0]):
+                put(DIGITS[w[0].lower()], m.start() + w.start(), m.start() + w.end())
         elif m.lastgroup != "hidden":
-            put({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], [m.span()])
+            put({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], *m.span())
         done = m.end()
-    put(plain[done:], [(k, k + 1) for k in range(done, len(plain))])
-    return "".join(out), start, end
+    put(plain[done:], done)
+
+    def place(at: int) -> tuple[int, int]:
+        k = bisect_right(begin, at) - 1
+        a = source[k] + (at - begin[k] if end[k] is None else 0)
+        return a, a + 1 if end[k] is None else end[k]
+
+    return "".join(out), place
 
 
 def find(text: str | None) -> list[dict]:
@@ -113,13 +122,13 @@ def find(text: str | None) -> list[dict]:
         return []
     plain = find_plain(text)
     hidden = []
-    if not text.isascii() and ODD.search(text) or HINTS.search(text.lower()):
-        clear, start, end = undisguise(text)
+    clear, place = undisguise(text)
+    if clear != text:
         taken = bytearray(len(text))
         for _, a, b in plain:
             taken[a:b] = b"x" * (b - a)
         for kind, a, b in find_plain(clear):
-            a, b = start[a], end[b - 1]
+            a, b = place(a)[0], place(b - 1)[1]
             if not any(taken[a:b]):
                 hidden.append((kind, a, b))
     found = [(*x, False) for x in plain] + [(*x, True) for x in hidden]

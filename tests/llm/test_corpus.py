@@ -242,6 +242,9 @@ def test_packing_keeps_every_token_and_all_limits(docs, texts):
     ("card 4111 1111-1111 1111.", "card", "4111 1111-1111 1111", False),
     ("call +1 (555) 010-9999 x", "phone", "+1 (555) 010-9999", False),
     ("call plus one five five five zero one zero nine", "phone", "plus one five five five zero one zero nine", True),
+    ("call plus one 415 555 0133", "phone", "plus one 415 555 0133", True),
+    ("host 192.168.one.one up", "ip", "192.168.one.one", True),
+    ("host ſix, 192.168.one.ſix up", "ip", "192.168.one.ſix", True),
 ])
 def test_personal_data_is_found_in_place(text, kind, found, disguised):
     assert [(s["kind"], text[s["start"]: s["end"]], s["disguised"]) for s in personal.find(text)] == [(kind, found, disguised)]
