@@ -96,13 +96,13 @@ def reaches(symbols: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ..
     chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     change = np.flatnonzero(np.diff(chosen)) + 1
     first, last = np.append(0, change), np.append(change - 1, len(chosen) - 1)
-    return first, last, grams[chosen[first]], span_hashes(prefix, first, last + window) & np.uint64(0xFFFFFFFF)
+    return first, last, grams[chosen[first]], span_hashes(prefix, first, last + window)
 
 
 def single_windows(symbols: np.ndarray, window: int, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """The same for windows at given places, each a reach of its own."""
     prefix = prefixes(symbols)
-    return at, at, span_hashes(prefix, at, at + window), span_hashes(prefix, at, at + window // 2) & np.uint64(0xFFFFFFFF)
+    return at, at, span_hashes(prefix, at, at + window), span_hashes(prefix, at, at + window // 2)
 
 
 def _key(seeds: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -120,18 +120,18 @@ def _packed(kind: int, bucket: np.ndarray, docs: np.ndarray, *values: np.ndarray
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     rows = []
     for a, b in zip(np.append(0, cuts), np.append(cuts, len(docs)), strict=True):
-        rows.append((int(bucket[a]), kind, docs[a:b].tobytes(), values[0][a:b].tobytes(), values[1][a:b].astype("<u4").tobytes() if len(values) > 1 else b""))
+        rows.append((int(bucket[a]), kind, docs[a:b].tobytes(), values[0][a:b].tobytes(), values[1][a:b].tobytes() if len(values) > 1 else b""))
     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), KEYS_TYPE, strict=True)], schema=KEYS_TYPE)
 
 
 def _unpacked(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents, seeds or keys, and reaches of the rows of one kind."""
-    docs, seeds, reach = [np.zeros(0, np.int64)], [EMPTY], [np.zeros(0, "<u4")]
+    docs, seeds, reach = [np.zeros(0, np.int64)], [EMPTY], [EMPTY]
     for own, d, s, r in zip(*(table[c].to_pylist() for c in ("kind", "docs", "seeds", "reaches")), strict=True):
         if own == kind:
             seeds.append(np.frombuffer(s, "<u8"))
             docs.append(np.frombuffer(d, f"<i{len(d) // len(seeds[-1])}").astype(np.int64))
-            reach.append(np.frombuffer(r, "<u4"))
+            reach.append(np.frombuffer(r, "<u8"))
     return np.concatenate(docs), np.concatenate(seeds), np.concatenate(reach)
 
 
@@ -175,7 +175,7 @@ def _judge(groups: int, open_too: bool) -> Callable:
             docs, seeds, reach = docs[order], seeds[order], reach[order]
             seed = np.append(True, seeds[1:] != seeds[:-1])
             same = seed | np.append(True, reach[1:] != reach[:-1])
-            keys = _key(seeds, reach.astype(np.uint64))
+            keys = _key(seeds, reach)
             covered = docs > docs[same][np.cumsum(same) - 1]
             out += _packed(COVERED, _group(docs[covered], groups), docs[covered], keys[covered])
             if open_too:
@@ -243,7 +243,7 @@ def remove_repeats(docs: DataFrame, symbols: type[Bytes], window: int, seed: int
     ``kept_sha256`` (of what is left) and ``removed``, the maximal runs taken out, as start and end.
 
     Null texts count as empty. Rows that repeat a ``doc_id`` don't count as each other's copies, and rows
-    without an id take no part. Equality is judged by hashes: 64 bits within a task's batch, 96 between them.
+    without an id take no part. Equality is judged by hashes of 64 bits, also among reaches that share a seed.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, groups = 1 + size // BUCKET_BYTES, 1 + size // GROUP_BYTES

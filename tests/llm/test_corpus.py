@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,6 +113,15 @@ def test_repeats_match_a_search_of_every_window(docs, texts, operator, split, jo
     assert removed and len(got) == len(texts)
 
 
+def test_reaches_of_one_seed_differ_in_all_bits():
+    """Two documents share a seed, and their reaches agree in the lower half of the hash only."""
+    seeds, reach = np.full(2, 7, np.uint64), np.array([5, 5 + (1 << 32)], np.uint64)
+    asked = pa.Table.from_batches(repeats._packed(repeats.ASK, np.zeros(2, np.int64), np.array([1, 2]), seeds, reach))
+    answers = repeats._judge(1, True)(asked)
+    assert len(repeats._unpacked(answers, repeats.COVERED)[0]) == 0
+    assert sorted(repeats._unpacked(answers, repeats.OPEN)[0]) == [1, 2]
+
+
 def test_shards_hold_the_same_mixture(spark, docs, texts):
     many = docs.crossJoin(spark.range(30).withColumnRenamed("id", "copy")).drop("copy")
     rows = interleave.interleave(many, shards=8).collect()
