@@ -21,9 +21,16 @@ from pitwall.session import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, and fill in a missing ``lang``."""
-    found = identify(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without letters, and fill in a missing ``lang``.
+
+    A text that resembles no known language keeps its ``lang``, also a missing one. Without any labelled
+    document there is nothing to compare with, and all stay as they are.
+    """
+    profiles = learn_profiles(docs.where(F.col("lang") != UNKNOWN))
+    if not profiles:
+        return docs
+    found = identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", F.when(F.col("score") > 0, F.col("lang_pred")))).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,15 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
         ids = left
 
 
+def test_documents_of_unknown_languages_stay(spark):
+    schema = "doc_id long, text string, lang string"
+    rows = [(1, "the cat sat on the mat", "en"), (2, "le chat est sur la table", "fr"), (3, "the mat", None), (4, "кошка", None), (5, "123", None)]
+    labelled = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, schema), "")
+    assert {r.doc_id: r.lang for r in labelled.collect()} == {1: "en", 2: "fr", 3: "en", 4: None}
+    bare = spark.createDataFrame([(k, t, None) for k, t, _ in rows], schema)
+    assert sorted(corpus_pipeline.known_language(spark, bare, "").collect()) == sorted(bare.collect())
+
+
 def test_whole_run(spark, tiny):
     pieces = corpus_pipeline.run(spark, tiny)
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
