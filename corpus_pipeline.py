@@ -17,6 +17,7 @@ from pitwall.llm.language import UNKNOWN, identify, learn_profiles
 from pitwall.llm.neardup import near_duplicates
 from pitwall.llm.packing import pack
 from pitwall.llm.personal import redact
+from pitwall.llm.shared import cut
 from pitwall.session import fresh_dir
 
 
@@ -33,16 +34,43 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", F.when(F.col("score") > 0, F.col("lang_pred")))).select(*docs.columns)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` of its own for each text; the given one moves to ``_given``.
+
+    It only changes where it is missing or stands for different texts: there it is a hash of id and text.
+    """
+    text = F.xxhash64("text")
+    several = cut(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b"))
+                  .where("a <> b").select("doc_id", F.lit(True).alias("_several")))
+    shared = F.col("doc_id").isNull()
+    if not several.isEmpty():
+        docs = docs.join(several, "doc_id", "left")
+        shared |= F.col("_several").isNotNull()
+    return docs.withColumns({"_given": F.col("doc_id"), "doc_id": F.when(shared, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))})
+
+
+def as_given(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs``, with the ids from before ``told_apart``."""
+    return docs.withColumn("doc_id", F.col("_given")).select(*columns)
+
+
+def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows of ``told_apart`` that aren't in ``removed``."""
+    return docs.join(removed.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of rows that repeat a ``doc_id``."""
-    removed = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one of rows that repeat a ``doc_id`` and its text."""
+    apart = told_apart(docs)
+    left = without(apart, near_duplicates(apart).where(~F.col("kept")))
+    return as_given(left.dropDuplicates(["doc_id"]), docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    apart = told_apart(docs)
+    found = contamination(apart, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return as_given(without(apart, found.where("contaminated")), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,19 @@ def test_documents_of_unknown_languages_stay(spark):
     assert sorted(corpus_pipeline.known_language(spark, bare, "").collect()) == sorted(bare.collect())
 
 
+def test_texts_are_told_apart_without_ids(spark, tmp_path):
+    """Missing and shared ids neither lose a text nor keep a copy or a benchmark passage."""
+    text = lambda k: " ".join(f"{w}{k}" for w in "some words that no other document of this small table has at all".split())
+    rows = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4)), (7, text(4)), (8, text(5)), (9, text(5)), (7, text(5)), (None, text(6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == [text(k) for k in range(1, 7)]
+    assert {(r.doc_id, r.text) for r in left.collect()} <= set(rows)
+    spark.createDataFrame([(1, text(4)), (2, text(6))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmark(spark, left, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == [text(k) for k in (1, 2, 3, 5)]
+
+
 def test_whole_run(spark, tiny):
     pieces = corpus_pipeline.run(spark, tiny)
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
