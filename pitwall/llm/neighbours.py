@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of one cell that are compared at once.
-BLOCK_ROWS = 4096
+from pitwall.llm.shared import cut
+
+#: Vectors of one cell, and queries that visit it, that go to one task together, and queries scored at once.
+BLOCK_ROWS, QUERY_ROWS, SLICE = 4096, 4096, 256
 ROUNDS = 12
 
 
@@ -57,13 +59,14 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _compare(k: int):
-    """The ``k`` best vectors of one block for each query that visits it."""
+    """The ``k`` best vectors of one block for each of a part of the queries that visit it."""
     def run(block: pa.Table, queries: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
         if block.num_rows and queries.num_rows:
             ids, asked = (t["vec_id"].to_numpy() for t in (block, queries))
             vectors, wanted = _unit(block["embedding"]), _unit(queries["embedding"])
-            for at, (query, near) in enumerate(zip(asked, wanted @ vectors.T, strict=True)):
+            scores = (near for a in range(0, len(wanted), SLICE) for near in wanted[a: a + SLICE] @ vectors.T)
+            for at, (query, near) in enumerate(zip(asked, scores, strict=True)):
                 near[ids == query] = -np.inf
                 least = np.partition(near, -k)[-k] if len(near) > k else -2
                 some = np.flatnonzero(near >= max(least - 1e-9, -2))
@@ -137,12 +140,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, centroids: int =
             found.append(cells)
         return pa.array(found, pa.list_(pa.int64()))
 
-    blocks = F.create_map(*(F.lit(x) for c, n in filled.items() for x in (c, -(-n // BLOCK_ROWS)))) if filled else F.create_map(F.lit(0), F.lit(1))
-    split = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int"))
-    asked = (queries.withColumn("cell", F.explode(F.arrow_udf(visited, "array<long>")("embedding")))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("cell")] - 1))))
-    own = lambda df: df.select(*(F.col(c).alias(c) for c in ("cell", "block", "vec_id", "embedding")))
-    found = (own(split).groupBy("cell", "block").cogroup(own(asked).groupBy("cell", "block"))
+    def pieces(rows: dict[int, int], most: int) -> Column:
+        """How many pieces of about ``most`` rows the cell of a row has; null for cells without rows."""
+        return F.create_map(*(F.lit(x) for c, n in (rows or {-1: 1}).items() for x in (c, -(-n // most))))[F.col("cell")]
+
+    plans = cut(queries.withColumn("cells", F.arrow_udf(visited, "array<long>")("embedding")))
+    asked = plans.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+    visitors = {r.cell: r["count"] for r in asked.groupBy("cell").count().collect()}
+    blocks, parts = pieces(filled, BLOCK_ROWS), pieces(visitors, QUERY_ROWS)
+    piece = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    # Each block of a cell meets each part of its queries.
+    split = indexed.withColumn("block", piece(blocks)).withColumn("part", each(parts))
+    asked = asked.withColumn("part", piece(parts)).withColumn("block", each(blocks))
+    own = lambda df: df.select(*(F.col(c).alias(c) for c in ("cell", "block", "part", "vec_id", "embedding")))
+    found = (own(split).groupBy("cell", "block", "part").cogroup(own(asked).groupBy("cell", "block", "part"))
              .applyInArrow(_compare(k), "query_id long, vec_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -161,6 +161,25 @@ def test_neighbours_against_all_vectors(spark):
     assert neighbours.nearest(frame.limit(0), frame).count() == 0
 
 
+def test_neighbours_are_the_same_in_small_groups(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(400, 8))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = lambda: sorted(neighbours.nearest(frame, frame.where("vec_id % 4 = 0"), centroids=2).collect())
+    whole, compare = found(), neighbours._compare
+
+    def bounded(k):
+        run = compare(k)
+
+        def checked(block, queries):
+            assert block.num_rows <= 40 and queries.num_rows <= 20
+            return run(block, queries)
+        return checked
+
+    for name, value in (("BLOCK_ROWS", 20), ("QUERY_ROWS", 10), ("SLICE", 3), ("_compare", bounded)):
+        monkeypatch.setattr(neighbours, name, value, raising=False)
+    assert found() == whole and len(whole) == 500
+
+
 def test_passages_match_a_scan_of_every_window(spark, docs, texts):
     items = [(1, " ".join(re.findall(GAPS, texts[5])[:14])), (2, texts[8].upper()), (3, "One, TWO!"), (4, None), (5, "..."), (10, texts[8])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
