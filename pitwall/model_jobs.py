@@ -195,7 +195,7 @@ def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the feature table as one headed CSV in canonical order plus a 200-row preview."""
+    """Write the feature table as headed CSV parts in canonical order plus a 200-row preview."""
     return export_csv(features(spark, root), fresh_dir(spark, "feature_csv"))
 
 

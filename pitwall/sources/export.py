@@ -9,14 +9,14 @@ from pitwall.plans.features import canonical_order, preview
 
 
 def export_csv(features: DataFrame, path: str, preview_rows: int = 200) -> DataFrame:
-    """Write ``path/full`` as one headed CSV file in canonical order and ``path/preview`` with the
-    first ``preview_rows`` rows, both overwritten; return what was written (output, rows).
+    """Write ``path/full`` as CSV in canonical order and ``path/preview`` with the first
+    ``preview_rows`` rows, both overwritten; return what was written (output, path, rows).
 
-    The sort runs in parallel; only the final concatenation into one file is a single task,
-    which is what a one-file export means.
+    The full table is sorted and written in parallel, as part files that each have a header and
+    are in order by name. The preview is one file.
     """
     spark = features.sparkSession
-    canonical_order(features).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/full")
+    canonical_order(features).write.mode("overwrite").option("header", True).csv(f"{path}/full")
     preview(features, preview_rows).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/preview")
     parts = []
     for out in ("full", "preview"):
