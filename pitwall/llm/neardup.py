@@ -9,7 +9,6 @@ step could bring: after one step for long texts.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from pitwall.llm.hashing import LOWER, mix, prefixes, span_hashes, word_hashes
 from pitwall.llm.shared import cut, in_small_batches
 
 SLOTS, ROWS = 128, 4
-#: Elements that go through the steps together, and documents compared at once in a crowded bucket.
-BLOCK, CROWD = 1 << 15, 1000
+#: Elements that go through the steps together.
+BLOCK = 1 << 15
 _STEPS = np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("low", T.LongType()),
                        T.StructField("high", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
@@ -80,25 +79,30 @@ def _sketches(texts: pa.Array, words: int) -> pa.Array:
         names=SKETCH.names)
 
 
-def _link_crowd(percent: int):
-    """Links between the ``few`` members of a bucket outside its main group and a block of all its members."""
-    def run(few: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        if len(few) and len(block):
-            owner = np.repeat(np.arange(len(block)), block.elements.map(len))
-            flat = np.concatenate(block.elements.to_numpy())
-            order = np.argsort(flat)
-            flat, owner = flat[order], owner[order]
-            sizes, group, ids = block.elements.map(len).to_numpy(), block.root.to_numpy(), block.doc_id.to_numpy()
-            for x in few.itertuples():
-                at, to = np.searchsorted(flat, x.elements), np.searchsorted(flat, x.elements, "right")
-                hit = np.repeat(at - np.cumsum(to - at) + (to - at), to - at) + np.arange((to - at).sum())
-                same = np.bincount(owner[hit], minlength=len(block))
-                near = np.flatnonzero((100 * same >= percent * (sizes + len(x.elements) - same)) & (group != x.root))
-                _, first = np.unique(group[near], return_index=True)
-                links += [(x.doc_id, ids[k]) for k in near[first]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-    return run
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of ``sets`` (``doc_id``, ``root``, ``elements``) with different roots that can be similar enough.
+
+    An exact filter: if each set lists its rarest elements first, two similar sets share one near the
+    beginning, and enough elements follow it in both. What very many sets share stands at the end of
+    most lists, and makes no pairs there.
+    """
+    flat = sets.select("doc_id", F.explode("elements").alias("element"))
+    often = flat.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    lists = flat.join(often, "element").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("list"))
+    # Elements that no other set has come first, and needn't be listed.
+    placed = (sets.select("doc_id", "root", F.size("elements").alias("size")).join(lists, "doc_id")
+              .select("doc_id", "root", "size", F.posexplode("list").alias("at", "x"), (F.col("size") - F.size("list")).alias("single"))
+              .select("doc_id", "root", "size", F.col("x.element").alias("element"), (F.col("size") - F.col("at") - F.col("single")).alias("rest"))
+              .where(100 * F.col("rest") >= percent * F.col("size")))
+    several = placed.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("element")
+    placed = cut(placed.join(several, "element"))
+    # The smaller set of a pair shares an even larger part of its own.
+    small = placed.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    x, y = small.alias("x"), placed.alias("y")
+    return x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.root") != F.col("y.root"))
+                  & (F.struct("x.size", "x.doc_id") < F.struct("y.size", "y.doc_id"))
+                  & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size")))
+                  ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -109,8 +113,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     (whether that is the document itself), one row per input row.
 
     Documents with equal sets stand for each other through the smallest id. Documents that agree in a
-    band are compared, on their full sets, with the smallest one there, and then all that are outside
-    the bucket's main group with every member, in blocks, so a link to another member isn't missed.
+    band are compared, on their full sets, with the smallest one there. Where that leaves several groups in
+    a bucket, all pairs across groups that can be similar enough follow, so no link to another member is missed.
     A null text or one without words is linked with nothing. Rows that repeat a ``doc_id`` share its group.
     """
     sketch = F.arrow_udf(lambda texts: _sketches(texts, words), SKETCH)
@@ -123,31 +127,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = found.groupBy(*same).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = classes.select(F.explode("bands").alias("band"), F.col("first").alias("doc_id"))
-    shared = cut(buckets.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1"))
+    shared = cut(buckets.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"))
     members = cut(buckets.join(shared, "band"))
     pairs = cut(members.where("doc_id <> least").select("doc_id", "least").distinct())
     involved = pairs.select("doc_id").union(pairs.select("least")).distinct()
     sets = cut(docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
                .select("doc_id", elements("text").alias("elements")))
 
-    common = F.size(F.array_intersect("elements", "others"))
-    others = sets.select(F.col("doc_id").alias("least"), F.col("elements").alias("others"))
-    links = cut(pairs.join(others, "least").join(sets, "doc_id")
-                .where(100 * common >= percent * (F.size("elements") + F.size("others") - common))
-                .select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    def similar(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("elements", "others"))
+        others = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("others"))
+        return (pairs.join(others, "b").join(sets.withColumnRenamed("doc_id", "a"), "a")
+                .where(100 * common >= percent * (F.size("elements") + F.size("others") - common)).select("a", "b"))
+
+    links = cut(similar(pairs.toDF("a", "b")))
 
     # What is left are buckets whose members are in several groups by now.
     placed = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
-    main = (placed.groupBy("band", "root").agg(F.count("*").alias("size"))
-            .groupBy("band").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").drop("groups"))
-    open_ = placed.join(main, "band").join(sets, "doc_id").withColumn("blocks", F.ceil(F.col("n") / CROWD))
-    few = open_.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    block = open_.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    own = lambda df: df.select(*(F.col(c).alias(c) for c in ("band", "block", "doc_id", "root", "elements")))
-    more = (own(few).groupBy("band", "block").cogroup(own(block).groupBy("band", "block"))
-            .applyInPandas(_link_crowd(percent), "a long, b long"))
+        "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    crowd = cut(placed.join(mixed, "band").select("doc_id", "root").distinct().join(sets, "doc_id"))
+    more = similar(_candidates(crowd, percent))
 
     copies = found.join(classes.drop("bands"), same).where("doc_id <> first").select("doc_id", "first")
     groups = components(links.union(more).union(copies))

@@ -68,13 +68,27 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(set(root)) < len(sets)
 
 
-def test_links_to_members_other_than_the_smallest_are_found():
+def _candidates(spark, sets):
+    frame = spark.createDataFrame([(k, root, [int(e) for e in x]) for k, (root, x) in sets.items()], "doc_id long, root long, elements array<long>")
+    return {tuple(sorted(r)) for r in neardup._candidates(frame, 80).collect()}
+
+
+def test_links_to_members_other_than_the_smallest_are_found(spark):
     """A crowd where the odd one out resembles one member only."""
-    import pandas as pd
+    assert _candidates(spark, {1: (1, range(10)), 2: (1, range(2, 12)), 3: (3, range(3, 13))}) == {(2, 3)}
+
+
+def test_every_similar_pair_is_a_candidate(spark):
+    rng = np.random.default_rng(5)
+    sets = {k: (k, rng.choice(24, rng.integers(15, 24), replace=False)) for k in range(80)}
+    near = {(a, b) for a, (_, x) in sets.items() for b, (_, y) in sets.items()
+            if a < b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    assert len(near) > 50 and near <= _candidates(spark, sets)
+
 
-    block = pd.DataFrame({"doc_id": [1, 2, 3], "root": [1, 1, 3], "elements": [np.arange(10), np.arange(2, 12), np.arange(3, 13)]})
-    links = neardup._link_crowd(80)(block[2:], block)
-    assert links.to_numpy().tolist() == [[3, 2]]
+def test_a_shared_template_makes_no_candidates(spark):
+    """Sets that agree in three quarters of their union, in one crowd."""
+    assert _candidates(spark, {k: (k, [*range(600), *range(1000 * k, 1000 * k + 100)]) for k in range(1, 200)}) == set()
 
 
 @pytest.mark.parametrize("similar", [0.5, 0.8])
