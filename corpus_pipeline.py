@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.decontaminate import contamination
+from pitwall.llm.decontaminate import contamination, near_passages
 from pitwall.llm.language import UNKNOWN, identify, learn_profiles
 from pitwall.llm.neardup import near_duplicates
 from pitwall.llm.packing import pack
@@ -67,10 +67,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, also with some words changed."""
     apart = told_apart(docs)
-    found = contamination(apart, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return as_given(without(apart, found.where("contaminated")), docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = contamination(apart, benchmark).where("contaminated").select("doc_id")
+    return as_given(without(apart, found.union(near_passages(apart, benchmark).select("doc_id"))), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Each test window is looked up by its rarest term in the corpus. The index stores the postings of those
 terms only: document, position and the words around it. A window is then intersected with the postings
 at its offset from the rare term, so common words never make candidates. DataFrame functions only.
+
+Passages with changed or added words are found by proximity: most words of a longer stretch of an item
+stand near one of its rare terms, about where the item has them.
 """
 
 from __future__ import annotations
@@ -38,6 +41,13 @@ def test_windows(benchmark: DataFrame, words: int) -> DataFrame:
         "item_id", F.slice("all", F.col("at"), words).alias("window")).distinct()
 
 
+def _frequencies(text: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of ``terms`` stands in the ``words`` of all texts: ``term`` and ``n``."""
+    # Outer, as Spark would else cut each text a second time to leave out those without words. The joins drop them.
+    return (text.select(F.explode_outer("words").alias("term")).join(terms, "term")
+            .groupBy("term").agg(F.count("*").alias("n")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
     """Every place where a window of a benchmark item stands in a document.
 
@@ -49,9 +59,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
     few = F.broadcast if terms.count() <= BROADCAST_TERMS else (lambda df: df)
     text = docs.select("doc_id", words_of(F.col("text")).alias("words"))
 
-    # Outer, as Spark would else cut each text a second time to leave out those without words. The joins drop them.
-    counts = (text.select(F.explode_outer("words").alias("term")).join(few(terms), "term")
-              .groupBy("term").agg(F.count("*").alias("n")))
+    counts = _frequencies(text, few(terms))
     # A window with a term that no document has can't occur and drops out here.
     spread = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
     whole = Window.partitionBy("item_id", "window")
@@ -72,6 +80,43 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
         "doc_id", "item_id", start.alias("start"), F.size("window").alias("length"))
 
 
+def near_passages(docs: DataFrame, benchmark: DataFrame, words: int = 20, percent: int = 80, distance: int = 2) -> DataFrame:
+    """Documents that hold a passage of an item with some words changed, added or left out: ``doc_id`` and ``item_id``.
+
+    A stretch of ``words`` words of an item matches if at least ``percent`` per cent of its distinct words stand
+    where one of its rare terms in the document puts the stretch, or up to ``distance`` words before or after that.
+    Stretches begin at every fifth word. Shorter items are one stretch; those under half of ``words`` are left out.
+    """
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("all")).where(2 * F.size("all") >= words)
+    last = F.greatest(F.lit(1), F.size("all") - words + 1)
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(1), last, F.lit(5)), F.array(last)))
+    stretches = cut(items.select("item_id", "all", F.explode(starts).alias("from")).select(
+        "item_id", F.slice("all", F.col("from"), words).alias("stretch")).distinct())
+    terms = cut(stretches.select(F.explode("stretch").alias("term")).distinct())
+    few = F.broadcast if terms.count() <= BROADCAST_TERMS else (lambda df: df)
+    text = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+
+    # Of so many of its rarest terms, any match has at least one.
+    distinct = F.size(F.array_distinct("stretch"))
+    least = F.ceil(distinct * percent / 100)
+    place = F.dense_rank().over(Window.partitionBy("item_id", "stretch").orderBy(F.coalesce("n", F.lit(0)), "term"))
+    wanted = cut(stretches.select("item_id", "stretch", F.posexplode("stretch").alias("offset", "term"))
+                 .join(_frequencies(text, few(terms)), "term", "left").withColumn("place", place)
+                 .where((F.col("place") <= distinct - least + 1) & (F.col("n") > 0))
+                 .select("term", "offset", "item_id", "stretch", least.alias("least")))
+
+    reach = words - 1 + distance
+    first = F.greatest(F.col("at") - reach, F.lit(0))
+    postings = (text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
+                .join(few(wanted.select("term").distinct()), "term")
+                .select("term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")))
+    start = F.col("at") - F.col("offset") - distance
+    length = F.size("stretch") + 2 * distance + F.least(start, F.lit(0))
+    there = F.slice("around", F.greatest(start, F.lit(0)) - F.col("first") + 1, length)
+    return postings.join(few(wanted), "term").where(F.size(F.array_intersect(there, "stretch")) >= F.col("least")).select(
+        "doc_id", "item_id").distinct()
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a passage), ``items`` and ``contaminated``.
 

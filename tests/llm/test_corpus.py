@@ -214,6 +214,21 @@ def test_passages_match_a_scan_of_every_window(spark, docs, texts):
         assert (got[k].n_words, got[k].n_hit, got[k]["items"], got[k].contaminated) == (len(w), len(hit), sorted(found), bool(hit))
 
 
+def test_changed_passages_are_found_by_proximity(spark):
+    """Made-up passages with a word changed, added or left out at least every ten words."""
+    item = [f"w{k}" for k in range(60)]
+    changed = ["other" if k % 9 == 4 else w for k, w in enumerate(item)]
+    added = [x for k, w in enumerate(item) for x in ([w, "new"] if k % 9 == 4 else [w])]
+    short = [w for k, w in enumerate(item) if k % 9 != 4]
+    apart = [x for w in item for x in (w, "far", "off")]
+    texts = [changed, ["before"] * 30 + added + ["after"], short, apart, item[:12] + ["end"] * 20, changed[20:50]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)] + [(9, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "w1 w2"), (3, None)], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.near_passages(docs, benchmark).collect())) == [(0, 1), (1, 1), (2, 1), (5, 1)]
+    exact = decontaminate.contamination(docs, benchmark.where("item_id = 1")).where("contaminated").collect()
+    assert [r.doc_id for r in exact] == [4]
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -39,6 +39,14 @@ def test_texts_are_told_apart_without_ids(spark, tmp_path):
     assert sorted(r.text for r in clean.collect()) == [text(k) for k in (1, 2, 3, 5)]
 
 
+def test_changed_benchmark_passages_are_dropped(spark, tmp_path):
+    item = [f"w{k}" for k in range(40)]
+    changed = " ".join("other" if k % 9 == 4 else w for k, w in enumerate(item))
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, changed), (2, "something else")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_whole_run(spark, tiny):
     pieces = corpus_pipeline.run(spark, tiny)
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
