@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.decontaminate import contamination
 from pitwall.llm.interleave import interleave
 from pitwall.llm.language import identify, learn_profiles
+from pitwall.llm.mixing import mix, taken_words
 from pitwall.llm.neardup import near_duplicates
 from pitwall.llm.neighbours import nearest
 from pitwall.llm.packing import pack
@@ -89,3 +90,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, out of all."""
     vectors = table(spark, root, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mixture of all sources takes, with the targets of the sources."""
+    return taken_words(mix(table(spark, root, "documents"))).select("doc_id", "size", "source_size", "target", "taken", "source")
