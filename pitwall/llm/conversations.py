@@ -28,6 +28,8 @@ TRUNCATED_COST = 1
 #: The roles that may follow the last one so far, by initials; "" is the start.
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
 ROLES = {"u": "user", "a": "assistant"}
+#: Whatever may follow the dearest survivor can follow any other for this much more: one insertion and one deletion.
+MOST_APART = COSTS[INSERT] + COSTS[DELETE]
 SPACE = " \t\n\x0b\x0c\r"
 
 EDITS = "conv_id long, step long, edit string, turn long, fault string, given_role string, role string, text string"
@@ -99,8 +101,10 @@ class Repair:
                 found = held[0] + cost, held[1], edits, before
                 if after not in best or found < best[after]:
                     best[after] = found
+        # A survivor too far behind the cheapest can't win any more, and would only keep turns from being settled.
+        most = min(best.values())[0] + MOST_APART
         former, self.survivors = self.survivors, {}
-        order = sorted(best, key=lambda role: best[role][1:3])
+        order = sorted((role for role in best if best[role][0] <= most), key=lambda role: best[role][1:3])
         for rank, role in enumerate(order):
             cost, _, edits, before = best[role]
             self.survivors[role] = cost, rank, _Node(edits, former[before][2])
