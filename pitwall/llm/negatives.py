@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.shared import cut
 
-#: Vectors in a page, vectors tiled at once, boxes that a box of the next level holds, and anchors searched together.
-PAGE_ROWS, TILED_ROWS, FANOUT, ANCHORS = 128, 8192, 8, 2048
+#: Vectors in a page, vectors of a slice, boxes that a box of the next level holds.
+PAGE_ROWS, TILED_ROWS, FANOUT = 512, 8192, 8
+#: Vectors and anchors that one task searches together.
+GROUP_ROWS, ANCHORS = 8192, 2048
 #: Sums of products stay exact in doubles up to this component for up to 512 components.
 LARGEST = 1 << 22
 PAGES = "cell long, page long, size int, ids array<long>, labels array<long>, rows binary"
@@ -127,39 +129,46 @@ class Tree:
             low, least = (np.minimum.reduceat(x, starts, axis=0) for x in (low, least))
             high, most = (np.maximum.reduceat(x, starts, axis=0) for x in (high, most))
 
-    def search(self, at: int, anchor: np.ndarray, own: int, label: int, same: bool, k: int, lowest: float, highest: float,
-               scored: dict[int, np.ndarray]) -> list[tuple[float, int]]:
-        """The ``k`` best (score, vec_id) for anchor ``at`` between two scores, ties to the smaller id.
+    def search(self, at: int, anchor: np.ndarray, own: int, label: int, same: bool, k: int,
+               windows: list[tuple[float, float]]) -> list[list[tuple[int, int]]]:
+        """The ``k`` best (score, vec_id) for anchor ``at`` in each of several windows of scores, ties to the smaller id.
 
-        They are of the anchor's ``label``, or of any other unless ``same``; ``own`` is the anchor's id. ``scored``
-        keeps the scores of pages between searches for one anchor.
+        They are of the anchor's ``label``, or of any other unless ``same``; ``own`` is the anchor's id. All windows
+        share one way through the tree, and a box stays in it while any of them may want something inside.
         """
-        best: list[tuple[float, int]] = []  # a heap with the last of the best first
+        best = [(np.zeros(0), np.zeros(0, np.int64))] * len(windows)
+        lowest, highest = (np.array(x, float) for x in zip(*windows, strict=True))  # lowest rises to the last of the best
         top = len(self.levels) - 1
         queue = [(-self.levels[top][0][at, 0], top, 0)]
         while queue:
             bound, level, box = heapq.heappop(queue)
-            if len(best) == k and -bound < best[0][0]:
+            least_wanted = lowest.min()
+            if -bound < least_wanted:
                 break
             if level:
                 uppers, lowers, least, most = self.levels[level - 1]
-                for child in range(box * FANOUT, min(len(least), (box + 1) * FANOUT)):
-                    possible = least[child] <= label <= most[child] if same else not least[child] == most[child] == label
-                    if possible and uppers[at, child] >= lowest and lowers[at, child] <= highest:
-                        heapq.heappush(queue, (-uppers[at, child], level - 1, child))
+                part = slice(box * FANOUT, (box + 1) * FANOUT)
+                upper, lower, least, most = uppers[at, part], lowers[at, part], least[part], most[part]
+                possible = (least <= label) & (label <= most) if same else (least != label) | (most != label)
+                possible &= ((upper[:, None] >= lowest) & (lower[:, None] <= highest)).any(axis=1)
+                for child in np.flatnonzero(possible):
+                    heapq.heappush(queue, (-upper[child], level - 1, box * FANOUT + int(child)))
                 continue
-            if box not in scored:
-                scored[box] = self.rows[box] @ anchor
-            scores = scored[box]
-            fits = (scores >= (max(lowest, best[0][0]) if len(best) == k else lowest)) & (scores <= highest)
-            fits &= ((self.labels[box] == label) == same) & (self.ids[box] != own)
-            for place in np.flatnonzero(fits):
-                found = float(scores[place]), -int(self.ids[box][place])
-                if len(best) < k:
-                    heapq.heappush(best, found)
-                elif found > best[0]:
-                    heapq.heapreplace(best, found)
-        return [(score, -vec_id) for score, vec_id in sorted(best, reverse=True)]
+            scores, labels, ids = self.rows[box] @ anchor, self.labels[box], self.ids[box]
+            some = np.flatnonzero((scores >= least_wanted) & (scores <= highest.max()) & ((labels == label) == same))
+            some = some[ids[some] != own]
+            if not len(some):
+                continue
+            scores, ids = scores[some], ids[some]
+            for w in range(len(windows)):
+                fits = (scores >= lowest[w]) & (scores <= highest[w])
+                if fits.any():
+                    score, vec_id = (np.concatenate(x) for x in zip(best[w], (scores[fits], ids[fits]), strict=True))
+                    order = np.lexsort((vec_id, -score))[:k]
+                    best[w] = score[order], vec_id[order]
+                    if len(order) == k:
+                        lowest[w] = score[order[-1]]
+        return [list(zip(score.astype(int).tolist(), vec_id.tolist(), strict=True)) for score, vec_id in best]
 
 
 FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
@@ -172,28 +181,30 @@ def _searched(k: int, window: tuple[int, int] | None):
         found = []
         if pages.num_rows and asked.num_rows:
             anchors = _matrix(asked["vector"].combine_chunks()).astype(float)
-            tree = Tree(pages.sort_by("page").to_pylist(), anchors)
+            tree = Tree(pages.sort_by([("slice", "ascending"), ("page", "ascending")]).to_pylist(), anchors)
             for at, row in enumerate(asked.drop_columns("vector").to_pylist()):
-                own, label, scored = row["vec_id"], row["label"], {}
+                own, label = row["vec_id"], row["label"]
                 if window is None:
-                    best = tree.search(at, anchors[at], own, label, True, k, -np.inf, np.inf, scored)
-                    found += [(own, None, None, vec_id, int(score)) for score, vec_id in best]
+                    best, = tree.search(at, anchors[at], own, label, True, k, [(-np.inf, np.inf)])
+                    found += [(own, None, None, vec_id, score) for score, vec_id in best]
                     continue
-                for positive in row["positives"]:
-                    score = positive["score"]
-                    lowest, highest = -(-window[0] * score // 100), window[1] * score // 100
-                    if lowest <= highest:
-                        best = tree.search(at, anchors[at], own, label, False, k, lowest, highest, scored)
-                        found += [(own, positive["vec_id"], score, vec_id, int(s)) for s, vec_id in best]
+                limits = {p["vec_id"]: (p["score"], -(-window[0] * p["score"] // 100), window[1] * p["score"] // 100) for p in row["positives"]}
+                limits = {p: x for p, x in limits.items() if x[1] <= x[2]}
+                if limits:
+                    for (p, (wanted, *_)), best in zip(limits.items(), tree.search(
+                            at, anchors[at], own, label, False, k, [x[1:] for x in limits.values()]), strict=True):
+                        found += [(own, p, wanted, vec_id, score) for score, vec_id in best]
         return pa.Table.from_pydict(dict(zip(_FOUND.names, zip(*found, strict=True), strict=True)) if found else {n: [] for n in _FOUND.names}, _FOUND)
     return run
 
 
 def _search(pages: DataFrame, anchors: DataFrame, k: int, window: tuple[int, int] | None) -> DataFrame:
     """Each group of pages meets each part of the anchors; the ``k`` best of all groups stay, with their ``rank``."""
-    cells, parts = (pages.agg(F.max("cell")).first()[0] or 0) + 1, -(-max(1, anchors.count()) // ANCHORS)
+    last, rows = pages.agg(F.max("cell"), F.sum(F.size("ids"))).first()
+    cells, parts = (-(-max(1, n or 0) // most) for n, most in ((rows, GROUP_ROWS), (anchors.count(), ANCHORS)))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    spread = pages.withColumn("part", each(parts))
+    # Neighbouring slices form a group where they are small.
+    spread = pages.withColumnRenamed("cell", "slice").withColumn("cell", F.expr(f"slice * {cells} div {(last or 0) + 1}")).withColumn("part", each(parts))
     asked = anchors.withColumns({"part": F.pmod(F.xxhash64("vec_id"), F.lit(parts)), "size": F.size("vector")}).withColumn("cell", each(cells))
     key = ["size", "cell", "part"]
     found = spread.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_searched(k, window), FOUND)
