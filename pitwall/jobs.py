@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.parsing import iso_date
 from pitwall.operators import enrich, history, quality, scenarios, summaries
 from pitwall.operators.entries import MIN_YEAR, entry_base as _entry_base, starts
-from pitwall.operators.prepare import align_to_model as _align
+from pitwall.operators.prepare import align_to_model as _align, race_key as _race_key
 from pitwall.operators.versions import current_results
 from pitwall.sources.catalog import RAW_TABLES, load_catalog, load_table, require_table, stored_table
 
@@ -190,6 +190,12 @@ def entry_base(spark: SparkSession, root: str, min_year: int = MIN_YEAR) -> Data
     return _entry_base(_t(spark, root, "results"), _t(spark, root, "races"), min_year)
 
 
+def race_key(spark: SparkSession, root: str) -> DataFrame:
+    """The race key of every start as it follows from season and round, for feature files without a raceId."""
+    st = _starts(spark, root).select("resultId", "year", "round")
+    return st.select("resultId", _race_key(st.columns).alias("race_key"))
+
+
 def sprint_features(spark: SparkSession, root: str) -> DataFrame:
     """Sprint finish, points and podium flag of each start."""
     return enrich.sprint_features(_starts(spark, root), load_table(spark, root, "sprint_results"))

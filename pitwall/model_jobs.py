@@ -1,25 +1,30 @@
 """Jobs that need the feature table or a fitted model, each taking (spark, root).
 
-The feature table of a catalog folder is written once per session below the shared folder
-(``spark.checkpoint.dir``) and read back by later jobs, which cuts their lineage. The model
-bundle is likewise trained once and reused by the scoring jobs.
+The feature table of a catalog folder is written once for its files as they are, and read back by later jobs.
+The model bundle stays until it is trained again. Both lie in the store (see ``pitwall.session.store_dir``), so
+another application finds them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.entries import starts
+from pitwall.operators.metrics import lift_gains, model_curves, report_by_model
+from pitwall.operators.outlook import upcoming_features
 from pitwall.operators.prepare import IN_RACE_COLUMNS, LEAKAGE_COLUMNS, stratified_split, training_matrix as _matrix
-from pitwall.operators.metrics import lift_gains, report_by_model
 from pitwall.plans import scoring, training
+from pitwall.plans.drift import input_drift
 from pitwall.plans.features import FEATURE_COLUMNS, build_feature_table, preview
-from pitwall.sources.bundle import bundle_exists, load_bundle, save_bundle
-from pitwall.session import fresh_dir
+from pitwall.session import fresh_dir, shared_dir
+from pitwall.sources.bundle import Bundle, bundle_exists, bundle_table, load_bundle, save_bundle
 from pitwall.sources.catalog import load_catalog, load_table
 from pitwall.sources.export import export_csv
 from pitwall.sources.ingest import ingest_catalog
-from pitwall.sources.store import read_table, table_path, write_table
+from pitwall.sources.store import kept_path, read_table, table_path, write_table
 
 HOLDOUT_YEAR = 2025
 
@@ -31,7 +36,8 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    """The written feature table of ``root``, building it first if this session has none."""
+    """The written feature table of ``root``, building it first if there is none for its files as they are."""
+    shared_dir(spark)
     existing = read_table(spark, table_path(spark, "features", root))
     if existing is not None:
         return existing.select(*FEATURE_COLUMNS)
@@ -54,28 +60,32 @@ def pre_race_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bundle_path(spark: SparkSession, root: str) -> str:
-    return table_path(spark, "bundles", root)
+    # Not tied to the files as they are now: a saved model goes on scoring as new results arrive.
+    return kept_path(spark, "bundles", root)
+
+
+#: The last training run of this process by bundle folder, to compare a saved model with the one in memory.
+_in_memory: dict[str, training.TrainingRun] = {}
 
 
 def train_and_select(spark: SparkSession, root: str, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
-    """Fit both ensembles on one split, evaluate, select the better, save bundle and metrics.
+    """Fit both ensembles on one split, evaluate, select the better, save bundle, test scores and metrics.
 
     Seasons from ``holdout_year`` on are left out of training and testing, so the hold-out
     evaluation scores a season the selected model has never seen.
     """
     run = training.train_and_select(features(spark, root).where(F.col("year") < holdout_year))
     path = _bundle_path(spark, root)
-    save_bundle(spark, path, run.models, run.winner, run.columns)
-    write_table(run.scored_test.withColumnRenamed("race_key", "raceId"), f"{path}_scores")
-    return write_table(run.metrics, f"{path}_metrics")
+    scores = run.scored_test.withColumnRenamed("race_key", "raceId")
+    save_bundle(spark, path, run.models, run.winner, run.columns, {"scores": scores, "metrics": run.metrics})
+    _in_memory.clear()
+    _in_memory[path] = run
+    return bundle_table(spark, path, "metrics")
 
 
 def trained_scores(spark: SparkSession, root: str) -> DataFrame:
     """The test rows with the scores of both trained models; an error before ``train_and_select``."""
-    scores = read_table(spark, f"{_bundle_path(spark, root)}_scores")
-    if scores is None:
-        raise FileNotFoundError("no scored test rows: train and save the models first")
-    return scores
+    return bundle_table(spark, _bundle_path(spark, root), "scores")
 
 
 def trained_model_report(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +93,11 @@ def trained_model_report(spark: SparkSession, root: str) -> DataFrame:
     return report_by_model(trained_scores(spark, root))
 
 
+def trained_model_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Points of the ROC and precision-recall curves of both trained models on the test part."""
+    return model_curves(trained_scores(spark, root))
+
+
 def trained_model_lift(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative gains and lift of both trained models over ten bins of the test part."""
     scores = trained_scores(spark, root)
@@ -92,28 +107,46 @@ def trained_model_lift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trained_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics of the saved bundle, after training one where there is none."""
     path = _bundle_path(spark, root)
-    m = read_table(spark, f"{path}_metrics")
-    if m is not None and bundle_exists(spark, path):
-        return m
-    return train_and_select(spark, root)
+    return bundle_table(spark, path, "metrics") if bundle_exists(spark, path) else train_and_select(spark, root)
 
 
-def _bundle(spark: SparkSession, root: str):
+def _bundle(spark: SparkSession, root: str) -> Bundle:
     trained_metrics(spark, root)
     return load_bundle(spark, _bundle_path(spark, root))
 
 
+def _fitted(spark: SparkSession, root: str, name: str) -> DataFrame:
+    model, columns = training.fit_one(features(spark, root).where(F.col("year") < HOLDOUT_YEAR), name)
+    return training.feature_importances(model, columns, name, spark)
+
+
 def train_boosted(spark: SparkSession, root: str) -> DataFrame:
-    """Importance of each input in the boosted-tree podium model."""
-    b = _bundle(spark, root)
-    return training.feature_importances(b.models["boosted"], b.columns, "boosted", spark)
+    """Fit the boosted-tree podium model alone, and show how much each input adds to it."""
+    return _fitted(spark, root, "boosted")
 
 
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Importance of each input in the random-forest podium model."""
-    b = _bundle(spark, root)
-    return training.feature_importances(b.models["forest"], b.columns, "forest", spark)
+    """Fit the random-forest podium model alone, and show how much each input adds to it."""
+    return _fitted(spark, root, "forest")
+
+
+def season_feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of each input in both models of the saved bundle."""
+    b = load_bundle(spark, _bundle_path(spark, root))
+    return reduce(DataFrame.unionByName, (training.feature_importances(m, b.columns, name, spark) for name, m in b.models.items()))
+
+
+def season_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the kind of model that won predicts each season from the seasons before it."""
+    winner = trained_metrics(spark, root).where("selected").first()["name"]
+    return training.season_backtest(features(spark, root), winner)
+
+
+def _holdout(spark: SparkSession, root: str, year: int) -> DataFrame:
+    b = load_bundle(spark, _bundle_path(spark, root))
+    return scoring.holdout_scores(features(spark, root).where(F.col("year") == year), b)
 
 
 def holdout_evaluation(spark: SparkSession, root: str, year: int = HOLDOUT_YEAR) -> DataFrame:
@@ -121,11 +154,35 @@ def holdout_evaluation(spark: SparkSession, root: str, year: int = HOLDOUT_YEAR)
 
     Without a saved bundle this fails: train first, with ``train_and_select``.
     """
-    b = load_bundle(spark, _bundle_path(spark, root))
-    season = features(spark, root).where(F.col("year") == year)
-    scores, summary = scoring.holdout_evaluation(season, b)
+    scores = _holdout(spark, root, year)
     write_table(scores, table_path(spark, "holdout_scores", root, year))
-    return summary
+    return scoring.holdout_summary(scores)
+
+
+def holdout_class_report(spark: SparkSession, root: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Precision, recall, F-score and support per class on one season, scored with the saved winner."""
+    return scoring.holdout_report(_holdout(spark, root, year))
+
+
+def upcoming_race_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Podium chances of every scheduled race without results, from the saved winner."""
+    b = load_bundle(spark, _bundle_path(spark, root))
+    tables = load_catalog(spark, root, ("races", "results", "status_codes", "circuits", "drivers"))
+    shared_dir(spark)
+    held = starts(tables["results"], tables["races"]).checkpoint()
+    return scoring.forecast(upcoming_features(tables, held), b)
+
+
+def circuit_podium_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per circuit, the mean predicted podium chance against the observed podium share."""
+    return scoring.circuit_calibration(
+        features(spark, root), load_bundle(spark, _bundle_path(spark, root)),
+        load_table(spark, root, "races"), load_table(spark, root, "circuits"), HOLDOUT_YEAR)
+
+
+def input_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input of the hold-out season has drifted from earlier seasons."""
+    return input_drift(features(spark, root), HOLDOUT_YEAR)
 
 
 def replay_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -141,15 +198,18 @@ def what_if_leaderboard(spark: SparkSession, root: str, seed: int = 42) -> DataF
 
 
 def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of every feature row from the fitted winner and from its reloaded copy."""
-    b = _bundle(spark, root)
-    copy_path = table_path(spark, "bundle_copies", root)
-    save_bundle(spark, copy_path, b.models, b.winner, b.columns)
-    fresh = spark.newSession()
-    loaded = load_bundle(fresh, copy_path)
-    rows = features(spark, root)
-    keys = ["raceId", "driverId"]
-    saved = scoring.score_with(b, rows, keys).withColumnRenamed("score", "score_saved")
+    """Scores of every feature row from the winner as fitted in this process and from its saved copy.
+
+    Trains first if this process hasn't yet.
+    """
+    path = _bundle_path(spark, root)
+    if path not in _in_memory:
+        train_and_select(spark, root)
+    run = _in_memory[path]
+    fitted = Bundle(run.winner, run.columns, run.models)
+    loaded = load_bundle(spark.newSession(), path)
+    rows, keys = features(spark, root), ["raceId", "driverId"]
+    saved = scoring.score_with(fitted, rows, keys).withColumnRenamed("score", "score_saved")
     again = scoring.score_with(loaded, rows, keys).withColumnRenamed("score", "score_loaded")
     return saved.join(again, keys).select("raceId", "driverId", F.lit(loaded.winner).alias("winner"),
                                           "score_saved", "score_loaded")
@@ -175,7 +235,7 @@ def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     try:
         for name, grid in SWEEP_GRID.items():
-            fit = training.fit_boosted if name == "boosted" else training.fit_forest
+            fit = training.FITS[name]
             for params in grid:
                 model = fit(train, columns, params)
                 trees = params.get("maxIter", params.get("numTrees"))

@@ -296,3 +296,20 @@ def report_by_model(scored: DataFrame) -> DataFrame:
     precision, recall = ratio(F.col("right"), F.col("predicted")), ratio(F.col("right"), support)
     return rows.select("model", "class", "predicted_0", "predicted_1", precision.alias("precision"), recall.alias("recall"),
                        ratio(2 * F.col("right"), F.col("predicted") + support).alias("f_score"), support.alias("support"))
+
+
+def model_curves(scored: DataFrame, model: str = "model") -> DataFrame:
+    """ROC and precision-recall points of each model, one per distinct score from the highest down.
+
+    Point 0 starts both curves: no threshold, no rows predicted, precision 1.
+    """
+    t = threshold_table(scored, by=[model])
+    points = t.select(
+        model, F.col("idx").cast("long").alias("point"), F.col("score").alias("threshold"),
+        F.try_divide(F.col("fp").cast("double"), F.col("neg_total")).alias("fpr"),
+        F.try_divide(F.col("tp").cast("double"), F.col("pos_total")).alias("recall"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
+    start = scored.select(model).distinct().select(
+        model, F.lit(0).cast("long").alias("point"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
+    return start.unionByName(points)

@@ -69,7 +69,15 @@ def align_to_model(df: DataFrame, model_columns: Sequence[str], keys: Sequence[s
     return df.select(*keys, *[model_value(c, present, fill).alias(prefix + c) for c in model_columns])
 
 
-def training_matrix(features: DataFrame, label: str = LABEL, race_key: str = "raceId",
+def race_key(columns: Sequence[str]) -> Column:
+    """What tells races apart: ``raceId``, or in a table without it the season and round, such as ``2024_5``.
+
+    Races of different series share a season and round, so the second form only suits tables of one series.
+    """
+    return F.col("raceId") if "raceId" in columns else F.concat_ws("_", F.col("year").cast("string"), F.col("round").cast("string"))
+
+
+def training_matrix(features: DataFrame, label: str = LABEL,
                     drop: Sequence[str] = LEAKAGE_COLUMNS, prefix: str = "x_") -> tuple[DataFrame, list[str]]:
     """Model inputs, label and race key from the feature table, and the ordered input names.
 
@@ -80,7 +88,7 @@ def training_matrix(features: DataFrame, label: str = LABEL, race_key: str = "ra
     parsed = parse_clock_columns(features)
     cols = input_columns(parsed, label, drop)
     out = parsed.select(
-        F.col(race_key).alias("race_key"), "driverId",
+        race_key(parsed.columns).alias("race_key"), "driverId",
         F.col(label).cast("int").alias("label"),
         *[model_value(c, set(cols)).alias(prefix + c) for c in cols],
     )

@@ -9,8 +9,11 @@ input columns as a bundle (see ``pitwall.sources.bundle``).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,6 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from pitwall.operators import metrics
 from pitwall.operators.prepare import LEAKAGE_COLUMNS, stratified_split, training_matrix
@@ -32,6 +36,10 @@ BOOSTED_PARAMS: dict = {
 TREE_MEMORY_MB = 128
 # Rows per task of a tree fit; below this, per-job scheduling outweighs the work of a level.
 ROWS_PER_TRAINING_TASK = 4096
+# Up to this many tasks they keep that size; beyond, tasks and their size grow alike.
+EVEN_TRAINING_TASKS = 64
+# Models of a backtest that are fitted at once. Small fits leave most of a cluster idle between their jobs.
+FITS_AT_ONCE = 4
 # Random forest: 300 trees of depth 12, two rows per leaf, square-root features, seed 42.
 FOREST_PARAMS: dict = {
     "numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 2, "featureSubsetStrategy": "sqrt",
@@ -93,19 +101,25 @@ def stable_order(df: DataFrame, keys: Sequence[str] = ("race_key", "driverId"),
     return parted.sortWithinPartitions(*keys)
 
 
-def training_partitions(df: DataFrame) -> int:
-    """Partitions for a tree fit: one per ``ROWS_PER_TRAINING_TASK`` rows.
+def training_tasks(rows: int) -> int:
+    """Tasks for a tree fit on so many rows.
 
-    Seeded sampling works by partition, so their number must follow from the rows alone: the same
-    rows then give the same model on any machine, and partitions stay the same size as rows grow.
+    Seeded sampling works by partition, so their number must follow from the rows alone: the same rows then
+    give the same model on any machine. A fit runs thousands of jobs, so the number only grows with the square
+    root of a large table, and so does the size of a task: a billion rows make 3,954 tasks of 253,000 rows.
     """
-    return max(1, -(-df.count() // ROWS_PER_TRAINING_TASK))
+    even = EVEN_TRAINING_TASKS * ROWS_PER_TRAINING_TASK
+    return max(1, -(-rows // ROWS_PER_TRAINING_TASK) if rows <= even else math.ceil(EVEN_TRAINING_TASKS * (rows / even) ** 0.5))
 
 
 def training_rows(split: DataFrame) -> DataFrame:
-    """The training part of a split, sized by ``training_partitions``, ordered and persisted."""
-    train = split.where(F.col("split") == "train")
-    return stable_order(train, partitions=training_partitions(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    """The training part of a split, ready for a fit."""
+    return fitting_order(split.where(F.col("split") == "train"))
+
+
+def fitting_order(rows: DataFrame) -> DataFrame:
+    """``rows`` in as many tasks as ``training_tasks`` says, ordered and persisted."""
+    return stable_order(rows, partitions=training_tasks(rows.count())).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def split_matrix(features: DataFrame, drop: Sequence[str] = LEAKAGE_COLUMNS, test_share: float = 0.2,
@@ -155,8 +169,58 @@ def train_and_select(features: DataFrame, boosted_params: Mapping | None = None,
     return TrainingRun(models=models, columns=columns, scored_test=scored, metrics=m, winner=winner)
 
 
+FITS = {"boosted": fit_boosted, "forest": fit_forest}
+
+
+def fit_one(features: DataFrame, name: str, params: Mapping | None = None) -> tuple[PipelineModel, list[str]]:
+    """Fit the named ensemble alone, on the training part of the same split; return it with its inputs."""
+    split, columns = split_matrix(features)
+    train = training_rows(split)
+    try:
+        return FITS[name](train, columns, params), columns
+    finally:
+        train.unpersist()
+
+
+def season_backtest(features: DataFrame, name: str, params: Mapping | None = None) -> DataFrame:
+    """How well the named ensemble predicts each season when it is fitted on the seasons before it alone.
+
+    One row per season but the first, with the rows fitted on and scored, ROC-AUC, average precision and the
+    share of races where one of the three best scores reached the podium. Each season has a model of its own,
+    several of which are fitted at once. A single season gives no rows.
+    """
+    matrix, columns = training_matrix(features, prefix=PREFIX)
+    matrix = matrix.withColumn("year", F.col(f"{PREFIX}year").cast("int")).checkpoint()
+    # One row per season.
+    rows = dict(sorted(matrix.groupBy("year").count().collect()))
+
+    @inheritable_thread_target(features.sparkSession)
+    def scored(year: int) -> DataFrame:
+        train = fitting_order(matrix.where(F.col("year") < year))
+        try:
+            model = FITS[name](train, columns, params)
+        finally:
+            train.unpersist()
+        return score(model, matrix.where(F.col("year") == year)).select(
+            "year", F.col("race_key").alias("raceId"), "driverId", "label", "score").checkpoint()
+
+    years = list(rows)
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        parts = pool.map(scored, years[1:], chunksize=1)
+    counts = features.sparkSession.createDataFrame(
+        [(year, name, sum(rows[y] for y in years[:at]), rows[year]) for at, year in enumerate(years) if at],
+        "year int, name string, train_rows long, test_rows long")
+    empty = matrix.where("false").select("year", F.col("race_key").alias("raceId"), "driverId", "label", F.lit(0.0).alias("score"))
+    found = reduce(DataFrame.unionByName, parts, empty)
+    by = ["year"]
+    return (counts.join(metrics.roc_auc(found, by=by), by, "left")
+            .join(metrics.average_precision(found, by=by).withColumnRenamed("average_precision", "pr_auc"), by, "left")
+            .join(metrics.top_k_hit_rate(found, k=3, by=by).select("year", F.col("hit_rate").alias("top3_hit_rate")), by, "left"))
+
+
 def feature_importances(model: PipelineModel, columns: Sequence[str], name: str, spark) -> DataFrame:
-    """Importance of each input in a fitted tree ensemble, largest first (one row per input)."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(name, c, float(v)) for c, v in zip(columns, imp)]
-    return spark.createDataFrame(rows, "model string, feature string, importance double")
+    """Each input's share in how much the splits of a fitted ensemble improve its fit, ranked (ties by name)."""
+    shares = model.stages[-1].featureImportances.toArray().tolist()
+    order = sorted(zip(columns, shares, strict=True), key=lambda x: (-x[1], x[0]))
+    rows = [(name, c, float(v), rank) for rank, (c, v) in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")

@@ -50,6 +50,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The folder for what outlives an application: model bundles, kept tables and stream checkpoints.
+
+    It is named by ``spark.pitwall.store``, or else lies beside the applications' own checkpoint folders in
+    ``spark.checkpoint.dir``. A local session without either keeps things for as long as it lives.
+    """
+    named = spark.conf.get("spark.pitwall.store", None)
+    if named:
+        return named.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{shared.rstrip('/')}/pitwall-store" if shared else f"{shared_dir(spark)}/pitwall-store"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/pitwall/{purpose}/{uuid.uuid4().hex}"

@@ -12,14 +12,30 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.session import shared_dir
+from pitwall.session import store_dir
+
+
+def files_version(spark: SparkSession, source: str) -> str:
+    """A short text that changes when any file below ``source`` is added, removed or rewritten.
+
+    Only names, lengths and times are read, never what the files hold.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return "|".join(map(str, found))
 
 
 def table_path(spark: SparkSession, kind: str, source: str, *parts: object) -> str:
-    """A stable folder below the shared folder for a result derived from ``source``."""
-    key = hashlib.sha1("|".join([source, *map(str, parts)]).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/pitwall/{kind}/{key}"
+    """A stable folder in the store for a result derived from the files of ``source`` as they are now."""
+    key = hashlib.sha1("|".join([source, files_version(spark, source), *map(str, parts)]).encode()).hexdigest()[:16]
+    return f"{store_dir(spark)}/{kind}/{key}"
+
+
+def kept_path(spark: SparkSession, kind: str, source: str) -> str:
+    """A stable folder in the store for what is carried on as the files of ``source`` change."""
+    return f"{store_dir(spark)}/{kind}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
