@@ -15,6 +15,8 @@ _DECIMAL = r"(\d+\.?\d*|\.\d+)"
 CLOCK_PATTERN = rf"^-?{_DECIMAL}(:{_DECIMAL}){{1,2}}\z"
 # A plain unsigned decimal number of seconds.
 SECONDS_PATTERN = rf"^{_DECIMAL}\z"
+# A signed decimal number, with or without an exponent.
+NUMBER_PATTERN = rf"^[+-]?{_DECIMAL}([eE][+-]?\d{{1,3}})?\z"
 # A calendar date written exactly as yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
@@ -49,7 +51,16 @@ def clock_seconds(c: Column | str, bare_seconds: bool = False) -> Column:
     return out
 
 
-def finite_double(c: Column | str) -> Column:
-    """Cast to double, with NaN turned into NULL so it can never pass a comparison."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+def number(c: Column | str, kind: str = "double") -> Column:
+    """A number from text as any tool may write it: ``12``, ``-12.50``, ``.5`` or ``1e2``, with spaces around it.
+
+    ``kind`` is the SQL type wanted. For a whole type, ``2.0`` and ``1e2`` are 2 and 100, while ``2.5`` and numbers out
+    of range are NULL. So is everything else, such as ``12d``, ``0x1F``, ``NaN`` and markers.
+    """
+    t = F.trim(_col(c))
+    plain = F.when(t.rlike(NUMBER_PATTERN), t)
+    if kind not in ("tinyint", "smallint", "int", "bigint"):
+        return plain.try_cast(kind)
+    # Decimals hold all whole numbers of 64 bits exactly, which doubles don't.
+    exact = plain.try_cast("decimal(38,18)")
+    return F.when(exact == F.floor(exact), exact).try_cast(kind)

@@ -10,10 +10,12 @@ columns it feeds.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.parsing import number
+
 # Declared column types of the raw catalog, in stored order.
 RAW_SCHEMAS: dict[str, str] = {
     "circuits": "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
@@ -64,27 +66,31 @@ def _try_read(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
         raise
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns by name and cast them; absent columns become typed NULLs.
+def unmarked(text: Column) -> Column:
+    """Text without the markers that stand for a missing value."""
+    return F.when(~F.trim(text).isin(*NULL_MARKERS), text)
+
+
+def typed_value(c: Column, stored: T.DataType, wanted: T.DataType) -> Column:
+    """A stored value in its declared type; NULL where it is a marker or has no such value, never an error."""
+    if stored == wanted:
+        return c
+    if isinstance(stored, T.StringType):
+        c = unmarked(c)
+        return number(c, wanted.simpleString()) if isinstance(wanted, T.NumericType) else F.trim(c).try_cast(wanted)
+    return c.try_cast(wanted)
 
-    Text columns of a CSV file are turned into NULL where they hold a missing marker before
-    the cast, and numbers are cast with ``try_cast`` so that a bad cell is NULL, never an error.
-    """
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select the declared columns by name in their declared types; absent columns become typed NULLs."""
     present = {c.lower(): c for c in df.columns}
-    typed = dict(df.dtypes)
     cols = []
     for field in schema_of(name).fields:
         src = present.get(field.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        c = F.col(f"`{src}`")
-        if typed[src] == field.dataType.simpleString():
-            cols.append(c.alias(field.name))
-            continue
-        if typed[src] == "string" and not isinstance(field.dataType, T.StringType):
-            c = F.when(F.trim(c).isin(*NULL_MARKERS), None).otherwise(F.trim(c))
-        cols.append(c.try_cast(field.dataType).alias(field.name))
+        cols.append(typed_value(F.col(f"`{src}`"), df.schema[src].dataType, field.dataType).alias(field.name))
     return df.select(cols)
 
 

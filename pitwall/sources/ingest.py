@@ -1,11 +1,9 @@
 """Typed ingestion of the raw catalog: markers and bad values become NULLs, bad rows are kept aside.
 
-Each raw table is read as stored, conformed to its declared schema, and its text columns
-that carry typed values are converted: dates from exact ``yyyy-MM-dd`` text, clock and
-duration text to seconds, numeric text to numbers. Text markers (``\\N``, empty, ``NA``)
-become NULL everywhere. A row where any non-marker value fails its conversion still goes to
-the typed table (with NULL in that cell) and is also written, raw and with the names of the
-failed columns, to the quarantine table of the same name.
+Every column is converted from what was read: to its declared type, and text columns that carry typed values to
+those (dates, clock and duration text, numbers). Text markers (``\\N``, empty, ``NA``) become NULL everywhere. A
+row where any other value has no conversion still goes to the typed table, with NULL in that cell. It is also
+written, as it was read and with the names of those columns, to the quarantine table of the same name.
 """
 
 from __future__ import annotations
@@ -16,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.functions.parsing import clock_seconds, iso_date
-from pitwall.sources.catalog import NULL_MARKERS, RAW_TABLES, conform, stored_table
+from pitwall.functions.parsing import clock_seconds, iso_date, number
+from pitwall.sources.catalog import RAW_TABLES, schema_of, stored_table, typed_value, unmarked
 from pitwall.sources.store import write_table
 
 
 def _int(c: Column) -> Column:
-    return c.try_cast("double").try_cast("int")
+    return number(c, "int")
 
 
 def _seconds(c: Column) -> Column:
@@ -41,26 +39,26 @@ CONVERSIONS: dict[str, dict[str, Callable[[Column], Column]]] = {
 }
 
 
-def _unmarked(c: Column) -> Column:
-    return F.when(~F.trim(c).isin(*NULL_MARKERS), c)
-
-
 def typed_table(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The typed table and its quarantine (raw rows with at least one failed conversion)."""
-    df = conform(raw, name)
-    conv = CONVERSIONS.get(name, {})
+    """The typed table and its quarantine: rows as read, with at least one value that has no conversion."""
+    present = {c.lower(): c for c in raw.columns}
+    conversions = CONVERSIONS.get(name, {})
     cols, failures = [], []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = _unmarked(c)
-        if f.name in conv:
-            typed = conv[f.name](c)
-            failures.append(F.when(c.isNotNull() & typed.isNull(), F.lit(f.name)))
-            c = typed
-        cols.append(c.alias(f.name))
+    for f in schema_of(name).fields:
+        stored = present.get(f.name.lower())
+        if stored is None:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        value, kind = F.col(f"`{stored}`"), raw.schema[stored].dataType
+        given = unmarked(value) if isinstance(kind, T.StringType) else value
+        typed = typed_value(given, kind, f.dataType)
+        if f.name in conversions:
+            typed = conversions[f.name](typed)
+        if f.name in conversions or kind != f.dataType:
+            failures.append(F.when(given.isNotNull() & typed.isNull(), F.lit(f.name)))
+        cols.append(typed.alias(f.name))
     failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
-    flagged = df.select(*cols, failed.alias("_failed"), F.to_json(F.struct(*df.columns)).alias("_raw"))
+    flagged = raw.select(*cols, failed.alias("_failed"), F.to_json(F.struct(*(F.col(f"`{c}`") for c in raw.columns))).alias("_raw"))
     typed = flagged.drop("_failed", "_raw")
     quarantine = flagged.where(F.size("_failed") > 0).select(
         F.lit(name).alias("table_name"), F.col("_failed").alias("failed_columns"), F.col("_raw").alias("raw_row"))
