@@ -16,6 +16,26 @@ from pitwall.operators.sequence import join_at, trailing_means, with_position
 
 FORM_WINDOW = 3
 
+#: What ``numbered`` adds to each start: its place in both histories, and how many of the starts before it were finished.
+PLACES = ("did_finish", "driver_place", "driver_finished", "team_place", "team_finished", "team_day_start")
+
+
+def numbered(starts: DataFrame, status: DataFrame | None) -> DataFrame:
+    """``starts`` with their places in the driver's and the team's history and the running totals there.
+
+    Form and reliability all follow from these columns. Computed once and stored, they save each of those
+    features from numbering the same histories again.
+    """
+    if status is None:
+        s = starts.withColumn("did_finish", F.lit(1))
+    else:
+        s = starts.join(status.select("statusId", "status"), "statusId", "left").withColumn(
+            "did_finish", finished_flag(F.col("status"))).drop("status")
+    totals = ["did_finish"]
+    s = with_position(s, ["driverId"], "race_date", ["raceId"], totals, "driver_place").withColumnRenamed("prior_did_finish", "driver_finished")
+    s = with_position(s.drop("prior_n_did_finish"), ["constructorId"], "race_date", ["driverId", "raceId"], totals, "team_place", "team_day_start")
+    return s.withColumnRenamed("prior_did_finish", "team_finished").drop("prior_n_did_finish")
+
 
 def _outcomes(starts: DataFrame) -> DataFrame:
     pos = F.col("positionOrder")
@@ -26,6 +46,7 @@ def _outcomes(starts: DataFrame) -> DataFrame:
         podium_flag(pos).cast("double").alias("v_podium"),
         pos.cast("double").alias("v_finish"),
         pos,
+        *(c for c in PLACES if c in starts.columns),
     )
 
 
@@ -35,16 +56,18 @@ def driver_form(starts: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     A mean is NULL unless ``n`` starts precede and all their values are present; series and
     seasons do not reset the history. ``driver_career_starts`` counts earlier starts.
     """
-    s = with_position(_outcomes(starts), ["driverId"], "race_date", ["raceId"])
+    s = _outcomes(starts)
+    if "driver_place" not in s.columns:
+        s = with_position(s, ["driverId"], "race_date", ["raceId"], pos_col="driver_place")
     names = {
         f"driver_prev_points_{n}r": "v_points",
         f"driver_prev_wins_{n}r": "v_win",
         f"driver_prev_podium_{n}r": "v_podium",
         f"driver_prev_avg_finish_{n}r": "v_finish",
     }
-    m = trailing_means(s, ["driverId"], "_pos", names, n)
-    out = join_at(s, m, ["driverId"], "_pos", "_pos")
-    return out.select("raceId", "driverId", F.col("_pos").alias("driver_career_starts"), *names)
+    m = trailing_means(s, ["driverId"], "driver_place", names, n)
+    out = join_at(s, m, ["driverId"], "driver_place", "driver_place")
+    return out.select("raceId", "driverId", F.col("driver_place").alias("driver_career_starts"), *names)
 
 
 def team_form(starts: DataFrame, n: int = FORM_WINDOW, strict_time: bool = False) -> DataFrame:
@@ -55,17 +78,17 @@ def team_form(starts: DataFrame, n: int = FORM_WINDOW, strict_time: bool = False
     team's first row of that date (rows without a date keep their own preceding rows), so no
     value leaks from a race run on the same day.
     """
-    s = with_position(
-        _outcomes(starts), ["constructorId"], "race_date", ["driverId", "raceId"], day_start_col="_day_start"
-    )
+    s = _outcomes(starts)
+    if "team_place" not in s.columns:
+        s = with_position(s, ["constructorId"], "race_date", ["driverId", "raceId"], pos_col="team_place", day_start_col="team_day_start")
     names = {
         f"team_prev_points_{n}r": "v_points",
         f"team_prev_avg_finish_{n}r": "v_finish",
         f"team_prev_podium_{n}r": "v_podium",
     }
-    m = trailing_means(s, ["constructorId"], "_pos", names, n)
-    at = F.when(F.col("race_date").isNotNull() & F.lit(strict_time), F.col("_day_start")).otherwise(F.col("_pos"))
-    out = join_at(s, m, ["constructorId"], at, "_pos")
+    m = trailing_means(s, ["constructorId"], "team_place", names, n)
+    at = F.when(F.col("race_date").isNotNull() & F.lit(strict_time), F.col("team_day_start")).otherwise(F.col("team_place"))
+    out = join_at(s, m, ["constructorId"], at, "team_place")
     return out.select("raceId", "driverId", "constructorId", *names)
 
 
@@ -75,25 +98,10 @@ def reliability(starts: DataFrame, status: DataFrame | None) -> DataFrame:
     ``did_finish`` is a substring test on the status text (see ``finished_flag``); without a
     status table every start counts as finished. Ratios are NULL when nothing precedes.
     """
-    s = _outcomes(starts)
-    if status is None:
-        s = s.withColumn("did_finish", F.lit(1))
-    else:
-        st = status.select("statusId", "status")
-        s = s.join(st, "statusId", "left").withColumn("did_finish", finished_flag(F.col("status")))
-    s = with_position(s, ["driverId"], "race_date", ["raceId"], totals=["did_finish"], pos_col="_dpos")
-    s = s.withColumnRenamed("prior_did_finish", "_d_fin").drop("prior_n_did_finish")
-    s = with_position(
-        s, ["constructorId"], "race_date", ["driverId", "raceId"], totals=["did_finish"], pos_col="_tpos"
-    )
-    return s.select(
-        "raceId",
-        "driverId",
-        F.col("did_finish").cast("int").alias("did_finish"),
-        F.when(F.col("_dpos") > 0, F.col("_d_fin") / F.col("_dpos")).cast("double").alias("driver_reliability"),
-        F.when(F.col("_tpos") > 0, F.col("prior_did_finish") / F.col("_tpos")).cast("double").alias("team_reliability"),
-        F.col("_tpos").alias("team_career_starts"),
-    )
+    s = starts if "driver_place" in starts.columns else numbered(starts, status)
+    share = lambda whose: F.when(F.col(f"{whose}_place") > 0, F.col(f"{whose}_finished") / F.col(f"{whose}_place")).cast("double").alias(f"{whose}_reliability")
+    return s.select("raceId", "driverId", F.col("did_finish").cast("int").alias("did_finish"), share("driver"), share("team"),
+                    F.col("team_place").alias("team_career_starts"))
 
 
 def track_history(starts: DataFrame, circuits: DataFrame | None) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.ordering import running_totals
 from pitwall.operators.versions import first_per_key
 
 
@@ -54,12 +55,12 @@ def shuffle_grid(df: DataFrame, site: Sequence[str], seed: int = 42, grid_col: s
     """Give every row a seeded random grid slot 1..n within its site.
 
     The order is a hash of (seed, site, entity), so it depends only on those values, not on
-    partitioning or row order; a new seed gives another permutation.
+    partitioning or row order; a new seed gives another permutation. Several tasks share a site with many rows.
     """
     site = list(site)
     key = F.xxhash64(F.lit(seed), *[F.col(s) for s in site], F.col(entity))
-    w = Window.partitionBy(*site).orderBy(key, F.col(entity))
-    return df.withColumn(grid_col, F.row_number().over(w).cast("int"))
+    drawn = running_totals(df.withColumn("_draw", key), [("_draw", True), (entity, True)], group=site, rank_col="_slot")
+    return drawn.withColumn(grid_col, F.col("_slot").cast("int")).drop("_draw", "_slot")
 
 
 class EmptySelection(ValueError):

@@ -41,7 +41,8 @@ def with_position(
     must make the order total within an entity. For each column ``v`` in ``totals`` the
     output has ``prior_<v>``: the sum of ``v`` over the entity's earlier rows (NULLs skipped,
     0 when none) and ``prior_n_<v>``: how many of those earlier values are non-NULL. With
-    ``day_start_col`` the position of the entity's first row on the same day is added too.
+    ``day_start_col`` the position of the entity's first row on the same day is added too. Rows without an
+    entity keep NULLs in all of them.
     """
     entity = list(entity)
     d = df.withColumn("_day", F.coalesce(F.col(day), F.lit(LAST_DAY).cast("date")))
@@ -57,7 +58,7 @@ def with_position(
         *[F.coalesce(F.sum(f"_s_{v}").over(before_day), F.lit(0)).alias(f"_os_{v}") for v in totals],
         *[F.coalesce(F.sum(f"_c_{v}").over(before_day), F.lit(0)).alias(f"_oc_{v}") for v in totals],
     )
-    d = d.join(offsets, [*entity, "_day"], "inner")
+    d = d.join(offsets, [*entity, "_day"], "left")
     in_day = Window.partitionBy(*entity, "_day").orderBy(*within)
     earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
     cols = [(F.col("_off") + F.row_number().over(in_day) - 1).cast("bigint").alias(pos_col)]

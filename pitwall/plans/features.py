@@ -63,7 +63,7 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
     """Build the feature table from a catalog mapping (see ``pitwall.sources.catalog``).
 
     With ``cut_lineage`` the starts (current results joined to their races) are checkpointed
-    below ``spark.checkpoint.dir`` before the history features read them; without it the
+    below ``spark.checkpoint.dir``, numbered within their histories, before the features read them; without it the
     whole table stays one lazy plan.
 
     With ``seasons`` only rows of those seasons are produced: histories still look at every
@@ -78,10 +78,10 @@ def build_feature_table(tables: Mapping[str, DataFrame | None], min_year: int =
         tables = {**tables, **{n: _in_seasons(tables.get(n), races, list(seasons)) for n in side}}
     st = starts(results, races, min_year)
     if cut_lineage:
-        # Every history feature reads the starts; writing them once keeps the current-version
-        # merge and the race join from being recomputed for each of them.
+        # Every history feature reads the starts; writing them once with their places keeps the current-version
+        # merge, the race join and the numbering from being recomputed for each of them.
         shared_dir(st.sparkSession)
-        st = st.checkpoint(eager=True)
+        st = history.numbered(st, tables.get("status_codes")).checkpoint(eager=True)
 
     base = st.select(
         "raceId", "driverId", "constructorId", "year", F.col("race_date").alias("date"), "circuitId", "statusId",

@@ -106,7 +106,7 @@ def training_tasks(rows: int) -> int:
 
     Seeded sampling works by partition, so their number must follow from the rows alone: the same rows then
     give the same model on any machine. A fit runs thousands of jobs, so the number only grows with the square
-    root of a large table, and so does the size of a task: a billion rows make 3,954 tasks of 253,000 rows.
+    root of a large table, and so does the size of a task: a billion rows make 3,953 tasks of 253,000 rows.
     """
     even = EVEN_TRAINING_TASKS * ROWS_PER_TRAINING_TASK
     return max(1, -(-rows // ROWS_PER_TRAINING_TASK) if rows <= even else math.ceil(EVEN_TRAINING_TASKS * (rows / even) ** 0.5))

@@ -54,3 +54,24 @@ def test_refresh_equals_full_build(spark, catalog):
     got = read_feature_table(spark, path).toPandas()
     want = build_feature_table(catalog).toPandas()
     assert frames_equal(got, want) is None
+
+
+def test_late_rows_are_found_whatever_their_time_stamp(spark, catalog):
+    """Late results, laps, stops, qualifying and standings of past seasons, and a race that was called off."""
+    held = catalog["races"].join(catalog["results"].select("raceId"), "raceId", "left_semi")
+    race = {r.year: r.id for r in held.groupBy("year").agg(F.min("raceId").alias("id")).collect()}
+    late = {"lap_times": 2015, "pit_stops": 2016, "qualifying": 2017, "driver_standings": 2018, "constructor_standings": 2019}
+    earlier = dict(catalog)
+    for name, year in late.items():
+        earlier[name] = catalog[name].where((F.col("raceId") != race[year]) | (F.col("driverId" if name != "constructor_standings" else "constructorId") % 2 == 0))
+    gone = catalog["results"].where(F.col("raceId") == race[2022]).withColumn("raceId", F.lit(-1).cast("long"))
+    results = catalog["results"].withColumn("updated_at", F.lit("2000-01-01").cast("timestamp"))
+    earlier["results"] = results.where((F.col("raceId") != race[2023]) | (F.col("positionOrder") > 2)).unionByName(gone)
+    called_off = catalog["races"].where(F.col("raceId") == race[2022]).withColumns({"raceId": F.lit(-1).cast("long"), "year": F.lit(2031), "date": F.lit("2031-01-05")})
+    earlier["races"] = catalog["races"].unionByName(called_off)
+    now = {**catalog, "results": results}
+    path = tempfile.mkdtemp(prefix="pitwall-refresh-") + "/features"
+    refresh_feature_table(spark, earlier, path)
+    undated = {r.year for r in held.where(~F.col("date").rlike("^[0-9]{4}-")).select("year").distinct().collect()}
+    assert set(refresh_feature_table(spark, now, path)) == {*late.values(), *(y for y in race if y >= 2023), 2031, *undated}
+    assert frames_equal(read_feature_table(spark, path).toPandas(), build_feature_table(now).toPandas()) is None
