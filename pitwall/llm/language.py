@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.shared import in_small_batches
+from pitwall.llm.shared import free_name, in_small_batches
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
@@ -90,18 +90,17 @@ def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")][:PROFILE_SIZE]
 
 
-def learn_profiles(docs: DataFrame, sample_per_language: int = 4000, max_languages: int = 200) -> dict[str, list[int]]:
+def learn_profiles(docs: DataFrame, sample_per_language: int = 4000) -> dict[str, list[int]]:
     """Profiles from labelled documents (``doc_id``, ``text``, ``lang``).
 
-    Learns from about ``sample_per_language`` documents of each language, chosen by a hash of
-    ``doc_id``, and from the ``max_languages`` most frequent languages. Rows without a language or a text
-    are ignored; without any labelled row there are no profiles.
+    Learns from about ``sample_per_language`` documents of each language, chosen by a hash of ``doc_id``. Every
+    language with a labelled document gets its profile of at most 400 n-grams, however rare it is. Rows without
+    a language or a text are ignored; without any labelled row there are no profiles.
     """
     known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = (known.groupBy("lang").agg(F.count("*").alias("_rows"))
-             .orderBy(F.desc("_rows"), "lang").limit(max_languages))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_rows"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1e6)
-    sample = known.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(
+    sample = known.select("doc_id", "lang", "text").join(sizes, "lang").where(
         chance * F.col("_rows") < sample_per_language)
 
     def count(batches):
@@ -126,21 +125,29 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
     ``score`` is 1 for a document whose n-grams stand exactly as in the profile and 0 for one that shares
     none. A null text, one without letters, and any text when there are no profiles get ``und`` and 0. Of
-    equally near languages, the first by name wins. Other columns and repeated rows stay as they are.
+    equally near languages, the first by name wins. Other columns and repeated rows stay as they are; beside a
+    column that is called ``lang_pred`` or ``score`` already, the new one gets an underscore in front.
     """
     names = sorted(profiles)
-    known = np.unique(np.array([g for p in profiles.values() for g in p], np.int64))
-    places = np.full((len(known) + 1, len(names)), PROFILE_SIZE, np.int64)
-    for k, name in enumerate(names):
-        places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
+    # For each n-gram, in which profiles it stands and where: the table grows with the profiles, not with their square.
+    grams = np.array([g for name in names for g in profiles[name]], np.int64)
+    order = np.argsort(grams, kind="stable")
+    holder = np.repeat(np.arange(len(names)), [len(profiles[name]) for name in names])[order]
+    place = np.array([i for name in names for i in range(len(profiles[name]))], np.int64)[order]
+    known, first, holders = np.unique(grams[order], return_index=True, return_counts=True)
 
     def predict(text: str | None) -> tuple[str, float]:
         best = _ranked(*ngrams([text or ""])) if names else ()
         if not len(best):
             return UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(known, best), len(known) - 1)
-        own = places[np.where(known[at] == best, at, len(known))]
-        far = np.where(own < PROFILE_SIZE, np.abs(own - np.arange(len(best))[:, None]), PROFILE_SIZE).sum(axis=0)
+        rank = np.flatnonzero(known[at] == best)
+        at = at[rank]
+        each = holders[at]
+        entry = np.repeat(first[at] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        # An n-gram counts the whole length of a profile without it, and how far it is out of place in the others.
+        nearer = PROFILE_SIZE - np.abs(place[entry] - np.repeat(rank, each))
+        far = PROFILE_SIZE * len(best) - np.bincount(holder[entry], nearer, len(names))
         k = int(np.argmin(far))
         return names[k], 1 - float(far[k]) / (PROFILE_SIZE * len(best))
 
@@ -150,5 +157,6 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                                           names=["lang", "score"])
 
-    return in_small_batches(docs).withColumn("_found", language("text")).withColumns(
-        {"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    found = free_name(docs, "_found")
+    return in_small_batches(docs).withColumn(found, language("text")).withColumns(
+        {free_name(docs, "lang_pred"): F.col(f"{found}.lang"), free_name(docs, "score"): F.col(f"{found}.score")}).drop(found)

@@ -109,6 +109,35 @@ def encoder(ranks: str) -> Encoder:
     return Encoder(ranks)
 
 
+class _Open:
+    """Items still to be packed. Those with equal vectors are one entry, so a search reads each vector once."""
+
+    def __init__(self, left: np.ndarray, free: np.ndarray, items: np.ndarray):
+        order = np.lexsort((items, free, left))
+        left, free, items = left[order], free[order], items[order]
+        first = np.flatnonzero(np.append(True, (np.diff(left) != 0) | (np.diff(free) != 0))[: len(left)])
+        self.left, self.free = left[first], free[first]
+        self.items = [part.tolist() for part in np.split(items, first[1:])] if len(items) else []
+        self.waiting = np.ones(len(first), bool)
+        self.at = dict(zip(zip(self.left.tolist(), self.free.tolist(), strict=True), range(len(first)), strict=True))
+        self.count = len(items)
+
+    def take(self, entry: int) -> int:
+        item = self.items[entry].pop()
+        self.waiting[entry] = bool(self.items[entry])
+        self.count -= 1
+        return item
+
+    def put(self, item: int, left: int, free: int) -> None:
+        entry = self.at.setdefault((left, free), len(self.items))
+        if entry == len(self.items):
+            self.items.append([])
+            self.left, self.free, self.waiting = (np.append(a, x) for a, x in ((self.left, left), (self.free, free), (self.waiting, True)))
+        self.items[entry].append(item)
+        self.waiting[entry] = True
+        self.count += 1
+
+
 def pack_vectors(tokens: np.ndarray, prompt: np.ndarray, limits: tuple[int, int, int],
                  min_piece: int) -> Iterator[list[tuple[int, int, int]]]:
     """Yield sequences as lists of (item, start, length) that cover every token of every item once.
@@ -119,34 +148,29 @@ def pack_vectors(tokens: np.ndarray, prompt: np.ndarray, limits: tuple[int, int,
     """
     most = np.array(limits, float)
     start = np.zeros(len(tokens), np.int64)
-    alive = np.flatnonzero(tokens > 0)
-    left = tokens[alive].astype(np.int64)
-    free_of_loss = np.minimum(prompt[alive], left).astype(np.int64)
-    while len(alive):
+    some = np.flatnonzero(tokens > 0)
+    pool = _Open(tokens[some].astype(np.int64), np.minimum(prompt[some], tokens[some]).astype(np.int64), some)
+    while pool.count:
         room, segments, loss_room, bin_ = limits[0], limits[1], limits[2], []
-        while len(alive) and room and segments:
-            loss = left - free_of_loss
+        while pool.count and room and segments:
+            left, loss = pool.left, pool.left - pool.free
             score = left * (room / most[0] ** 2) + segments / most[1] ** 2 + loss * (loss_room / most[2] ** 2)
-            score[(left > room) | (loss > loss_room)] = -1
+            score[~pool.waiting | (left > room) | (loss > loss_room)] = -1
             best = int(np.argmax(score))
             take = int(left[best])
             if score[best] < 0:
                 # No whole item fits: cut one, the longest, to what the tightest limit allows.
-                best = int(np.argmax(left))
-                take = int(min(left[best], room, free_of_loss[best] + loss_room))
+                best = int(np.argmax(np.where(pool.waiting, left, -1)))
+                take = int(min(left[best], room, pool.free[best] + loss_room))
                 if take < 1 or bin_ and take < min_piece:
                     break
-            item = int(alive[best])
+            rest, free = int(left[best]) - take, int(pool.free[best])
+            item = pool.take(best)
             bin_.append((item, int(start[item]), take))
-            bears = max(0, take - int(free_of_loss[best]))
-            room, segments, loss_room = room - take, segments - 1, loss_room - bears
-            if take == left[best]:
-                keep = np.arange(len(alive)) != best
-                alive, left, free_of_loss = alive[keep], left[keep], free_of_loss[keep]
-            else:
+            room, segments, loss_room = room - take, segments - 1, loss_room - max(0, take - free)
+            if rest:
                 start[item] += take
-                left[best] -= take
-                free_of_loss[best] = max(0, free_of_loss[best] - take)
+                pool.put(item, rest, max(0, free - take))
         yield bin_
 
 
@@ -165,10 +189,12 @@ def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments: int = 64, max_loss_tokens: int | None = None,
+def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments: int | None = None, max_loss_tokens: int | None = None,
          min_piece: int = 8, end_id: int = 0) -> DataFrame:
     """Pack every document into sequences of at most ``max_tokens`` tokens.
 
+    ``max_segments`` and ``max_loss_tokens`` limit the pieces and the loss-bearing tokens of a sequence, where given.
+
     Takes ``doc_id``, ``text`` and, for instruction data, ``prompt_tokens``: how many leading tokens bear
     no loss (absent or null: none). ``tokenizer`` is the path of a byte-level BPE rank file (base64 token
     and rank a line), read once by the driver. A document is its token ids followed by ``end_id``. Returns one row per piece: ``doc_id``,
@@ -179,7 +205,7 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments:
     filled sequence per pool of 4 million tokens. An empty table gives an empty result.
     """
     ranks = Path(tokenizer).read_text()
-    limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
+    limits = (max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens)
     prompt = F.col("prompt_tokens").cast("long") if "prompt_tokens" in docs.columns else F.lit(0).cast("long")
 
     def packed(pool: list[tuple], first: int) -> tuple[pa.RecordBatch, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from pitwall.llm.shared import in_small_batches
+from pitwall.llm.shared import free_name, in_small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = T.ArrayType(T.StructType([
@@ -160,9 +160,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: kind, start and end (in code points, end exclusive) and whether disguised.
 
     Spans are sorted by kind, in the order of ``KINDS``, and then by start. A null or empty text has
-    none. Other columns and repeated rows stay as they are.
+    none. Other columns and repeated rows stay as they are; beside a column that is called ``spans`` already, the
+    new one is ``_spans``.
     """
-    return in_small_batches(docs).withColumn("spans", _find_all("text"))
+    return in_small_batches(docs).withColumn(free_name(docs, "spans"), _find_all("text"))
 
 
 def redact(docs: DataFrame) -> DataFrame:

@@ -37,3 +37,11 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     if conf.get(limit, None) is None:
         conf.set(limit, BATCH_BYTES)
     return df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from pitwall.llm.personal import find_personal_data
 
 
 def test_stages_keep_columns_and_clean_documents(spark, odd):
@@ -26,6 +27,17 @@ def test_documents_of_unknown_languages_stay(spark):
     assert sorted(corpus_pipeline.known_language(spark, bare, "").collect()) == sorted(bare.collect())
 
 
+def test_own_columns_come_back_unchanged(spark):
+    """Documents with columns that are called as the operators call theirs."""
+    rows = [(1, "the cat sat on the mat", "en", 7.5, "mine", "a", "b"), (2, "ask jo at example dot com", None, None, None, "c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, spans string, n_chars string")
+    labelled = corpus_pipeline.known_language(spark, docs, "")
+    assert labelled.columns == docs.columns and {tuple(r) for r in labelled.collect()} == {rows[0], (*rows[1][:2], "en", *rows[1][3:])}
+    clean = corpus_pipeline.without_personal_data(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.score, r.lang_pred, r.spans) for r in clean] == [(7.5, "mine", "a"), (None, None, "c")]
+    assert [(r.spans, len(r._spans)) for r in find_personal_data(docs).orderBy("doc_id").collect()] == [("a", 0), ("c", 1)]
+
+
 def test_texts_are_told_apart_without_ids(spark, tmp_path):
     """Missing and shared ids neither lose a text nor keep a copy or a benchmark passage."""
     text = lambda k: " ".join(f"{w}{k}" for w in "some words that no other document of this small table has at all".split())
