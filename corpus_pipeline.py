@@ -30,8 +30,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = learn_profiles(docs.where(F.col("lang") != UNKNOWN))
     if not profiles:
         return docs
-    found = identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", F.when(F.col("score") > 0, F.col("lang_pred")))).select(*docs.columns)
+    # The documents' own columns travel in one, so that theirs can't be mixed up with the operator's.
+    found = identify(docs.select("text", F.struct("*").alias("own")), profiles).where(F.col("lang_pred") != UNKNOWN)
+    lang = F.coalesce("own.lang", F.when(F.col("score") > 0, F.col("lang_pred")))
+    return found.select(*((lang if c == "lang" else F.col(f"own.`{c}`")).alias(c) for c in docs.columns))
 
 
 def told_apart(docs: DataFrame) -> DataFrame:
