@@ -21,8 +21,8 @@ WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 #: The same where A-Z haven't been lowered yet; enough to count words.
 ANY_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: The most benchmark terms that are sent to every executor; larger sets are joined by shuffling.
-BROADCAST_TERMS = 1_000_000
+#: The largest table that is sent to every executor, measured as text; larger ones are joined by shuffling.
+BROADCAST_BYTES = 32 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -41,11 +41,34 @@ def test_windows(benchmark: DataFrame, words: int) -> DataFrame:
         "item_id", F.slice("all", F.col("at"), words).alias("window")).distinct()
 
 
+def _small(table: DataFrame) -> bool:
+    """Whether a stored table can go to every executor."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _frequencies(text: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each of ``terms`` stands in the ``words`` of all texts: ``term`` and ``n``."""
     # Outer, as Spark would else cut each text a second time to leave out those without words. The joins drop them.
-    return (text.select(F.explode_outer("words").alias("term")).join(terms, "term")
-            .groupBy("term").agg(F.count("*").alias("n")))
+    words = text.select(F.explode_outer("words").alias("term"))
+    if _small(terms):
+        return words.join(F.broadcast(terms), "term").groupBy("term").agg(F.count("*").alias("n"))
+    # Counted first, so that a word is shuffled once a task and not once a place.
+    return words.groupBy("term").agg(F.count("*").alias("n")).join(terms, "term")
+
+
+def _postings(text: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+    """Where ``terms`` stand: ``term``, ``doc_id``, ``at``, and the words ``around`` that, of which the ``first`` is so many-th."""
+    places = text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
+    first = F.greatest(F.col("at") - reach, F.lit(0))
+    columns = ["term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")]
+    if _small(terms):
+        return places.join(F.broadcast(terms), "term").select(*columns)
+    # A shuffle must not carry a whole text with each of its words.
+    return places.select(*columns).join(terms, "term")
+
+
+def _matched(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    return postings.join(F.broadcast(wanted) if _small(wanted) else wanted, "term")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
@@ -56,10 +79,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
     """
     windows = cut(test_windows(benchmark, words))
     terms = cut(windows.select(F.explode("window").alias("term")).distinct())
-    few = F.broadcast if terms.count() <= BROADCAST_TERMS else (lambda df: df)
     text = docs.select("doc_id", words_of(F.col("text")).alias("words"))
 
-    counts = _frequencies(text, few(terms))
+    counts = _frequencies(text, terms)
     # A window with a term that no document has can't occur and drops out here.
     spread = windows.select("item_id", "window", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
     whole = Window.partitionBy("item_id", "window")
@@ -68,15 +90,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
         .where((F.col("least.n") > 0) & (F.col("least.offset") == F.col("offset")))
         .select("term", "offset", "item_id", "window"))
 
-    reach = words - 1
-    first = F.greatest(F.col("at") - reach, F.lit(0))
-    index = cut(
-        text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
-        .join(few(wanted.select("term").distinct()), "term")
-        .select("term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")))
+    index = cut(_postings(text, cut(wanted.select("term").distinct()), words - 1))
     start = F.col("at") - F.col("offset")
     there = (start >= 0) & (F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.size("window")) == F.col("window"))
-    return index.join(few(wanted), "term").where(there).select(
+    return _matched(index, wanted).where(there).select(
         "doc_id", "item_id", start.alias("start"), F.size("window").alias("length"))
 
 
@@ -93,7 +110,6 @@ def near_passages(docs: DataFrame, benchmark: DataFrame, words: int = 20, percen
     stretches = cut(items.select("item_id", "all", F.explode(starts).alias("from")).select(
         "item_id", F.slice("all", F.col("from"), words).alias("stretch")).distinct())
     terms = cut(stretches.select(F.explode("stretch").alias("term")).distinct())
-    few = F.broadcast if terms.count() <= BROADCAST_TERMS else (lambda df: df)
     text = docs.select("doc_id", words_of(F.col("text")).alias("words"))
 
     # Of so many of its rarest terms, any match has at least one.
@@ -101,19 +117,15 @@ def near_passages(docs: DataFrame, benchmark: DataFrame, words: int = 20, percen
     least = F.ceil(distinct * percent / 100)
     place = F.dense_rank().over(Window.partitionBy("item_id", "stretch").orderBy(F.coalesce("n", F.lit(0)), "term"))
     wanted = cut(stretches.select("item_id", "stretch", F.posexplode("stretch").alias("offset", "term"))
-                 .join(_frequencies(text, few(terms)), "term", "left").withColumn("place", place)
+                 .join(_frequencies(text, terms), "term", "left").withColumn("place", place)
                  .where((F.col("place") <= distinct - least + 1) & (F.col("n") > 0))
                  .select("term", "offset", "item_id", "stretch", least.alias("least")))
 
-    reach = words - 1 + distance
-    first = F.greatest(F.col("at") - reach, F.lit(0))
-    postings = (text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
-                .join(few(wanted.select("term").distinct()), "term")
-                .select("term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")))
+    postings = _postings(text, cut(wanted.select("term").distinct()), words - 1 + distance)
     start = F.col("at") - F.col("offset") - distance
     length = F.size("stretch") + 2 * distance + F.least(start, F.lit(0))
     there = F.slice("around", F.greatest(start, F.lit(0)) - F.col("first") + 1, length)
-    return postings.join(few(wanted), "term").where(F.size(F.array_intersect(there, "stretch")) >= F.col("least")).select(
+    return _matched(postings, wanted).where(F.size(F.array_intersect(there, "stretch")) >= F.col("least")).select(
         "doc_id", "item_id").distinct()
 
 
