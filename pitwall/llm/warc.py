@@ -2,8 +2,9 @@
 
 Only headers are shuffled by payload digest to find the first capture of each payload. That one
 becomes a ``response`` record with its payload; later ones become ``revisit`` records that name it.
-Spark's text writer joins the records, so archives have the usual guarantees of a Spark write: a
-task that fails or runs twice leaves no partial or repeated records.
+Every record is a gzip member of its own, so a reader can start at any of them. Spark's text writer joins
+the members, so archives have the usual guarantees of a Spark write: a task that fails or runs twice leaves
+no partial or repeated records.
 """
 
 from __future__ import annotations
@@ -18,12 +19,20 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pitwall.llm.shared import in_small_batches
 
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n"
 FIELDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 READ_BYTES = 1 << 20
+#: About how much text of pages one archive holds.
+FILE_BYTES = 256 << 20
+#: The writer puts this after every record. It is the last byte of each gzip member, whose size field ends with it.
+LAST_BYTE = b"\0"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 def payload_digest(payload: Column) -> Column:
@@ -52,17 +61,32 @@ def resolve_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     )
 
 
-def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = 0, records_per_file: int = 5000) -> None:
+@F.arrow_udf(T.BinaryType())
+def _members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, without the last byte."""
+    out = []
+    for record in records.cast(pa.binary()):
+        member = gzip.compress(record.as_py(), 6, mtime=0)
+        # The size of a record of 16 MB or more ends with another byte; an empty member after it doesn't.
+        out.append((member if member.endswith(LAST_BYTE) else member + EMPTY_MEMBER)[:-1])
+    return pa.array(out, pa.binary())
+
+
+def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzipped archives in ``path``.
 
     See ``resolve_revisits`` for which pages become revisits. Line breaks in a URL are escaped, and a
-    page without a URL gets no target header. An empty table gives an empty folder.
+    page without a URL gets no target header. An archive gets as many records as hold ``file_bytes`` of payload on
+    average; pages come in the order of a hash, so archives differ little. Spark names the files, ``part-*.txt``,
+    though each is a gzipped archive. An empty table gives an empty folder.
     """
+    mean = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)))).first()[0] or 0
+    records_per_file = max(1, round(file_bytes / (mean + 500)))  # with about 500 bytes of headers
     kinds = resolve_revisits(pages, min_payload_bytes).select(
         F.col("page_id").alias("_id"), "payload_bytes", "payload_digest", "record_type", "refers_to").distinct()
     digest = payload_digest(F.coalesce("html", F.lit("")))
     rows = pages.select("page_id", "url", "html").join(
-        kinds.hint("shuffle_hash"),
+        kinds,
         F.col("page_id").eqNullSafe(F.col("_id")) & (digest == F.col("payload_digest")))
     revisit = F.col("record_type") == "revisit"
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
@@ -79,9 +103,9 @@ def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = 0, reco
         F.when(revisit, F.concat(F.lit(f"{END}WARC-Profile: {PROFILE}{END}WARC-Refers-To: "), urn(F.col("refers_to"))))
         .otherwise(""),
         F.lit(f"{END}Content-Type: application/http; msgtype=response{END}Content-Length: "), length,
-        F.lit(END + END), http, F.when(revisit, "").otherwise(F.coalesce("html", F.lit(""))),
+        F.lit(END + END), http, F.when(revisit, "").otherwise(F.coalesce("html", F.lit(""))), F.lit(END + END),
     )
-    (rows.select(record.alias("value")).write.option("lineSep", END + END).option("compression", "gzip")
+    (in_small_batches(rows).select(_members(record).cast("string").alias("value")).write.option("lineSep", LAST_BYTE.decode())
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
@@ -125,5 +149,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 yield pa.RecordBatch.from_pylist(list(_records(content.as_py())), schema=kinds)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(read, FIELDS)

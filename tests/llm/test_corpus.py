@@ -262,6 +262,29 @@ def test_archives_read_back_what_was_written(spark):
         ("response", None), ("response", None), ("revisit", 2), ("revisit", 1), ("response", None)]
 
 
+def test_a_record_is_read_from_its_place_in_the_archive(spark):
+    """One gzip member per record, also for a record of over 16 MB, and archives cut by size."""
+    pages = [(k, f"http://a/{k}", f"<p>{k}</p>" * 50) for k in range(40)] + [(99, "http://long/", "word " * 4_000_000)]
+    path = fresh_dir(spark, "test-archives")
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archives(frame.coalesce(1), path)
+    found = {}
+    for row in spark.read.format("binaryFile").load(path).select("content").collect():
+        content, at = bytes(row.content), 0
+        while at < len(content):
+            member = zlib.decompressobj(31)
+            text = member.decompress(content[at:])
+            if text:
+                record, = warc._records(content[at: len(content) - len(member.unused_data)])
+                found[record["page_id"]] = (record["url"], record["payload_bytes"], text[:8])
+            at = len(content) - len(member.unused_data)
+    assert found == {k: (url, len(html), b"WARC/1.1") for k, url, html in pages}
+    small = fresh_dir(spark, "test-archives")
+    warc.write_archives(frame.where("page_id < 99").coalesce(1), small, file_bytes=5000)
+    assert spark.read.format("binaryFile").load(small).select("path").count() >= 5
+    assert warc.read_archives(spark, small).count() == 40
+
+
 def test_tokens_are_those_of_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
