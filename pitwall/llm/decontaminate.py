@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.shared import cut
+from pitwall.llm.shared import cut, is_small
 
 #: A word: letters a-z, digits and everything outside ASCII.
 #: Named by what it holds; Java takes ten times as long for a class of all that it doesn't hold.
@@ -21,8 +21,6 @@ WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 #: The same where A-Z haven't been lowered yet; enough to count words.
 ANY_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: The largest table that is sent to every executor, measured as text; larger ones are joined by shuffling.
-BROADCAST_BYTES = 32 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -41,16 +39,11 @@ def test_windows(benchmark: DataFrame, words: int) -> DataFrame:
         "item_id", F.slice("all", F.col("at"), words).alias("window")).distinct()
 
 
-def _small(table: DataFrame) -> bool:
-    """Whether a stored table can go to every executor."""
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
-
-
 def _frequencies(text: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each of ``terms`` stands in the ``words`` of all texts: ``term`` and ``n``."""
     # Outer, as Spark would else cut each text a second time to leave out those without words. The joins drop them.
     words = text.select(F.explode_outer("words").alias("term"))
-    if _small(terms):
+    if is_small(terms):
         return words.join(F.broadcast(terms), "term").groupBy("term").agg(F.count("*").alias("n"))
     # Counted first, so that a word is shuffled once a task and not once a place.
     return words.groupBy("term").agg(F.count("*").alias("n")).join(terms, "term")
@@ -61,14 +54,14 @@ def _postings(text: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     places = text.select("doc_id", "words", F.posexplode_outer("words").alias("at", "term"))
     first = F.greatest(F.col("at") - reach, F.lit(0))
     columns = ["term", "doc_id", "at", first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")]
-    if _small(terms):
+    if is_small(terms):
         return places.join(F.broadcast(terms), "term").select(*columns)
     # A shuffle must not carry a whole text with each of its words.
     return places.select(*columns).join(terms, "term")
 
 
 def _matched(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    return postings.join(F.broadcast(wanted) if _small(wanted) else wanted, "term")
+    return postings.join(F.broadcast(wanted) if is_small(wanted) else wanted, "term")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.shared import free_name, in_small_batches
+from pitwall.llm.shared import cut, free_name, in_small_batches, is_small
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
@@ -98,9 +98,10 @@ def learn_profiles(docs: DataFrame, sample_per_language: int = 4000) -> dict[str
     a language or a text are ignored; without any labelled row there are no profiles.
     """
     known = in_small_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count("*").alias("_rows"))
+    # One row per language. A shuffle by language would send most texts to a few tasks.
+    sizes = cut(known.groupBy("lang").agg(F.count("*").alias("_rows")))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1e6)
-    sample = known.select("doc_id", "lang", "text").join(sizes, "lang").where(
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(sizes) if is_small(sizes) else sizes, "lang").where(
         chance * F.col("_rows") < sample_per_language)
 
     def count(batches):
@@ -158,5 +159,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
                                           names=["lang", "score"])
 
     found = free_name(docs, "_found")
-    return in_small_batches(docs).withColumn(found, language("text")).withColumns(
+    # Spark would else predict once for a condition on the result and again for the result itself.
+    once = language.asNondeterministic()
+    return in_small_batches(docs).withColumn(found, once("text")).withColumns(
         {free_name(docs, "lang_pred"): F.col(f"{found}.lang"), free_name(docs, "score"): F.col(f"{found}.score")}).drop(found)

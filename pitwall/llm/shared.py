@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.session import fresh_dir, shared_dir
 
@@ -39,6 +40,15 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+#: The largest table that is sent to every executor, measured as text; larger ones are joined by shuffling.
+BROADCAST_BYTES = 32 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table can go to every executor."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
     taken = {c.lower() for c in df.columns}

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitwall.llm import decontaminate, interleave, language, neardup, neighbours, packing, personal, repeats, warc
+from pitwall.llm import decontaminate, interleave, language, neardup, neighbours, packing, personal, repeats, shared, warc
 from pitwall.session import fresh_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, root string, bucket int"
@@ -194,9 +194,9 @@ def test_neighbours_are_the_same_in_small_groups(spark, monkeypatch):
     assert found() == whole and len(whole) == 500
 
 
-@pytest.mark.parametrize("most", [decontaminate.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("most", [shared.BROADCAST_BYTES, 0])
 def test_passages_match_a_scan_of_every_window(spark, docs, texts, monkeypatch, most):
-    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", most)
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", most)
     items = [(1, " ".join(re.findall(GAPS, texts[5])[:14])), (2, texts[8].upper()), (3, "One, TWO!"), (4, None), (5, "..."), (10, texts[8])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t))
@@ -216,10 +216,10 @@ def test_passages_match_a_scan_of_every_window(spark, docs, texts, monkeypatch,
         assert (got[k].n_words, got[k].n_hit, got[k]["items"], got[k].contaminated) == (len(w), len(hit), sorted(found), bool(hit))
 
 
-@pytest.mark.parametrize("most", [decontaminate.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("most", [shared.BROADCAST_BYTES, 0])
 def test_changed_passages_are_found_by_proximity(spark, monkeypatch, most):
     """Made-up passages with a word changed, added or left out at least every ten words."""
-    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", most)
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", most)
     item = [f"w{k}" for k in range(60)]
     changed = ["other" if k % 9 == 4 else w for k, w in enumerate(item)]
     added = [x for k, w in enumerate(item) for x in ([w, "new"] if k % 9 == 4 else [w])]
