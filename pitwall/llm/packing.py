@@ -248,8 +248,6 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = 1024, max_segments:
                 out, sequence = packed(pool, sequence)
                 yield out
                 pool, held = [], 0
-        # The worker stays for other work; what it has kept of this one doesn't.
-        encoder(ranks).clear()
         if pool:
             yield packed(pool, sequence)[0]
 
