@@ -222,14 +222,20 @@ SWEEP_GRID = {
 }
 
 
+def validation_split(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows that models are fitted on, split once more to compare settings, and the ordered inputs."""
+    whole, columns = training.split_matrix(table.where(F.col("year") < HOLDOUT_YEAR))
+    seen = whole.where("split = 'train'").drop("split")
+    return stratified_split(seen, "label", ("race_key", "driverId"), 0.2, seed=43).checkpoint(), columns
+
+
 def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of both ensembles across tree counts and depths, to choose sizes by.
 
     They are measured on a validation part of the training rows. The hold-out season and the test part
     that ``train_and_select`` reports on stay unseen.
     """
-    whole, columns = training.split_matrix(features(spark, root).where(F.col("year") < HOLDOUT_YEAR))
-    split = stratified_split(whole.where("split = 'train'").drop("split"), "label", ("race_key", "driverId"), 0.2, seed=43).checkpoint()
+    split, columns = validation_split(features(spark, root))
     train = training.training_rows(split)
     test = split.where(F.col("split") == "test")
     parts = []

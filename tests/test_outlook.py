@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.model_jobs import validation_split
 from pitwall.operators import metrics
 from pitwall.operators.entries import starts
 from pitwall.operators.outlook import upcoming_features
@@ -104,6 +105,16 @@ def test_backtest_looks_back_only(features):
     assert training.season_backtest(few.where("year = 2014"), "forest").count() == 0
 
 
+def test_settings_are_compared_on_fitted_rows_only(features):
+    """Neither the hold-out season nor the final test part is used to choose settings."""
+    keys = lambda df: {tuple(r) for r in df.select("race_key", "driverId").collect()}
+    split, _ = validation_split(features)
+    final, _ = training.split_matrix(features.where("year < 2025"))
+    assert keys(split) == keys(final.where("split = 'train'"))
+    assert not keys(split) & keys(features.where("year = 2025").withColumnRenamed("raceId", "race_key"))
+    assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}
+
+
 def test_training_tasks_follow_from_rows():
     assert [training.training_tasks(n) for n in (0, 1, 4096, 4097, 1 << 18, 1 << 20, 10**9)] == [1, 1, 1, 2, 64, 128, 3953]
 
