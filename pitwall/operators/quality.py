@@ -109,13 +109,10 @@ def orphan_key_report(tables: Mapping[str, DataFrame | None], references=REFEREN
             df = df.join(ids.withColumn(f"_hit{i}", F.lit(1)), col, "left")
         aggs = [F.count(F.lit(1)).alias("rows")]
         aggs += [F.count_if(F.col(f"_hit{i}").isNull()).alias(f"_o{i}") for i in range(len(refs))]
-        summary = df.agg(*aggs)
-        parts += [
-            summary.select(
-                F.lit(child).alias("child"), F.lit(parent).alias("parent"), "rows", F.col(f"_o{i}").alias("orphans")
-            )
-            for i, (col, parent) in enumerate(refs)
-        ]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*(
+            F.struct(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "rows", F.col(f"_o{i}").alias("orphans"))
+            for i, (_, parent) in enumerate(refs)
+        )))))
     return _union(parts)
 
 
@@ -143,14 +140,11 @@ def coercion_report(tables: Mapping[str, DataFrame | None]) -> DataFrame:
                 F.count(src).alias(f"v_{col}"),
                 F.count_if(src.isNotNull() & conv(src).isNull()).alias(f"f_{col}"),
             ]
-        s = df.agg(*aggs)
-        parts += [
-            s.select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.col(f"v_{col}").alias("values"), F.col(f"f_{col}").alias("failed"),
-            )
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*(
+            F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                     F.col(f"v_{col}").alias("values"), F.col(f"f_{col}").alias("failed"))
             for col, _ in cols
-        ]
+        )))))
     return _union(parts)
 
 

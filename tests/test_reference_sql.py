@@ -16,3 +16,8 @@ def test_job_matches_reference_sql(spark, request, which, name):
     got = JOB[name](spark, root).toPandas()
     want = duck(root, sql.load(name))
     assert frames_equal(got, want) is None, frames_equal(got, want)
+
+
+def test_coercion_report_reads_each_table_once(spark, tiny):
+    plan = jobs.coercion_report(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 4  # races, drivers, qualifying and pit stops
