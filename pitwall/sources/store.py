@@ -38,6 +38,32 @@ def kept_path(spark: SparkSession, kind: str, source: str) -> str:
     return f"{store_dir(spark)}/{kind}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def followed_path(spark: SparkSession, kind: str, source: str) -> str:
+    """A stable folder in the store for what is built from the files of ``source``, each read once.
+
+    It stays the same while files arrive or are taken away. Once a file that was there before has been
+    rewritten, what was read from it no longer holds, and a new folder begins.
+    """
+    base = kept_path(spark, kind, source)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    new = files = files.select("path", F.struct("length", "modificationTime").alias("state"))
+    turn = 0
+    try:
+        seen = spark.read.parquet(f"{base}/files")
+    except AnalysisException:
+        seen = None
+    if seen is not None:
+        turn = seen.agg(F.max("turn")).first()[0] or 0
+        known = seen.where(F.col("turn") == turn).select("path", F.col("state").alias("before"))
+        if files.join(known, "path").where("state <> before").isEmpty():
+            new = files.join(known, "path", "left_anti")
+        else:
+            turn += 1
+    if not new.isEmpty():
+        new.withColumn("turn", F.lit(turn)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{turn}"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     try:
         return spark.read.json(f"{path}/_complete").first() is not None

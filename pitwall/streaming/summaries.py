@@ -2,7 +2,8 @@
 
 Repeated rows (the same lap or stop arriving again, in the same or a later batch) are
 dropped by streaming deduplication on the natural key, and the per-entry aggregate is kept in
-the state store, both restored from the checkpoint after a restart. Each micro-batch emits
+the state store, both restored from the checkpoint after a restart. A lap may be repeated at any
+time, so its key is never forgotten; the state therefore lies on disk, not in executor memory. Each micro-batch emits
 the entries it changed; they are written under the batch's epoch, and readers keep the
 latest epoch per entry.
 """
@@ -14,21 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.parsing import clock_seconds
-from pitwall.streaming.upsert import read_upserted
+from pitwall.streaming.upsert import read_upserted, write_epoch
 
 ENTRY = ["raceId", "driverId"]
 
 LAP_SCHEMA = "raceId bigint, driverId bigint, lap_ms_mean double, lap_ms_std double, laps_completed int"
 PIT_SCHEMA = "raceId bigint, driverId bigint, pit_count bigint, pit_total_duration double"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _start(agg: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+        write_epoch(batch, epoch, target, ENTRY, _latest_epoch())
 
     w = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    conf = agg.sparkSession.conf
+    if conf.get(STATE_STORE, None) is not None:
+        return w.start()
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        return w.start()  # the stream keeps the settings that it starts with
+    finally:
+        conf.unset(STATE_STORE)
 
 
 def lap_summary_stream(laps: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ import tempfile
 import pyarrow.parquet as pq
 
 from compare import frames_equal
-from pitwall import jobs
+import pytest
+
+from pitwall import jobs, stream_jobs
 from pitwall.operators.versions import ENTRY_KEY
+from pitwall.sources.store import followed_path
 from pitwall.stream_jobs import UPSERT_COLUMNS, version_order
-from pitwall.streaming import summaries
+from pitwall.streaming import summaries, upsert
 from pitwall.streaming.sources import table_stream
 from pitwall.streaming.upsert import read_upserted, start_upsert
 
@@ -71,3 +74,45 @@ def test_pit_summary_stream(spark, odd):
     got = summaries.read_pit_summary(spark, target).toPandas()
     want = jobs.pit_summary(spark, odd).toPandas()
     assert frames_equal(got, want) is None
+
+
+JOBS = {
+    "results_current_version": ("results", stream_jobs.results_current_version, jobs.results_current_version),
+    "results_stream_upsert": ("results", stream_jobs.results_stream_upsert, lambda spark, root: jobs.results_current_version(spark, root).select(*UPSERT_COLUMNS)),
+    "lap_stream_summary": ("lap_times", stream_jobs.lap_stream_summary, jobs.lap_summary),
+    "pit_stream_summary": ("pit_stops", stream_jobs.pit_stream_summary, jobs.pit_summary),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_goes_on_where_it_stopped(spark, tiny, tmp_path, name):
+    """A run carries on the table of the one before; a rewritten file begins a new one."""
+    table, run, batch = JOBS[name]
+    staging, folder = tmp_path / "staging", tmp_path / f"{table}.parquet"
+    staging.mkdir()
+    folder.mkdir()
+    files = _split_into(os.path.join(tiny, f"{table}.parquet"), staging, 3)
+    shutil.copy(files[0], folder)
+    same = lambda: frames_equal(run(spark, str(tmp_path)).toPandas(), batch(spark, str(tmp_path)).toPandas(), rel=1e-7)
+    first = followed_path(spark, "test", str(folder))
+    assert same() is None
+    shutil.copy(files[1], folder)
+    assert followed_path(spark, "test", str(folder)) == first
+    assert same() is None
+    shutil.copy(files[2], folder / "part-000.parquet")
+    assert followed_path(spark, "test", str(folder)) != first
+    assert same() is None
+
+
+def test_compacted_table_reads_like_all_its_batches(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
+
+    def start(stream, target, ck):
+        return start_upsert(stream.select(*UPSERT_COLUMNS), target, ck, ENTRY_KEY, version_order())
+
+    target = _run_in_two_sessions(spark, os.path.join(sf001, "results.parquet"), start, str(tmp_path), parts=5, reverse=True)
+    assert sorted(os.listdir(os.path.join(target, "_whole"))) == ["upto=1", "upto=3"]
+    table = read_upserted(spark, target, ENTRY_KEY, version_order())
+    assert len([f for f in table.inputFiles() if "_whole" in f]) > 0
+    want = jobs.results_current_version(spark, sf001).select(*UPSERT_COLUMNS).toPandas()
+    assert frames_equal(table.select(*UPSERT_COLUMNS).toPandas(), want) is None
