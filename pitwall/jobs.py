@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.parsing import iso_date
-from pitwall.operators import enrich, history, quality, scenarios, summaries
+from pitwall.operators import enrich, history, quality, race_pace, scenarios, summaries
 from pitwall.operators.entries import MIN_YEAR, entry_base as _entry_base, starts
 from pitwall.operators.prepare import align_to_model as _align, race_key as _race_key
 from pitwall.operators.versions import current_results
@@ -145,6 +145,16 @@ def lap_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.lap_summary(_t(spark, root, "lap_times"))
 
 
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Clean pace and tyre wear of every driver between pit stops."""
+    return race_pace.stint_pace(_t(spark, root, "lap_times"), _t(spark, root, "pit_stops"))
+
+
+def running_position_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Podium share of each running position at each tenth of the race."""
+    return race_pace.running_position_odds(_t(spark, root, "lap_times"), _starts(spark, root))
+
+
 def duration_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying session times in seconds for every qualifying row."""
     return summaries.qualifying_seconds(_t(spark, root, "qualifying"))
