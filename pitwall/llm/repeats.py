@@ -7,6 +7,8 @@ seed form a reach. Documents are joined on seeds, not on windows:
 1. Each seed is extended both ways to its whole reach. Seeds that only one document has drop out.
    Equal reaches are settled at once: all but the smallest document lose them.
 2. Where seeds agree but reaches differ, a match begins or ends. Only there are windows compared one by one.
+   Seeds that stand in very many surroundings, such as a common phrase, would bring all of those to one
+   task. They are found on a sample beforehand; their reaches are spread, and what isn't settled goes on to 2.
 
 Keys travel as packed arrays, one per task and bucket, with one entry per distinct reach: text that very
 many documents share makes one entry per task, not one per document.
@@ -28,6 +30,10 @@ from pitwall.llm.shared import stored
 
 #: Text per bucket of keys and per group of documents.
 BUCKET_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
+#: A seed is hot if a sample of about this much text has it in so many surroundings.
+SAMPLE_BYTES, HOT = 16 << 20, 256
+#: Windows of a text that are hashed together.
+BLOCK = 1 << 20
 KEYS = "bucket long, kind int, docs binary, seeds binary, reaches binary"
 KEYS_TYPE = pa.schema([("bucket", pa.int64()), ("kind", pa.int32()), ("docs", pa.binary()), ("seeds", pa.binary()), ("reaches", pa.binary())])
 ASK, COVERED, OPEN = 0, 1, 2
@@ -82,9 +88,20 @@ def plain(text: bytes | None) -> bytes:
 
 
 def reaches(symbols: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
-    """First and last window of each reach, the hash of its seed and a hash of all it covers."""
+    """First and last window of each reach, the hash of its seed and a hash of all it covers.
+
+    Long texts go in blocks. A reach that a block ends early differs from a whole one, and is compared window by window.
+    """
     if len(symbols) < window:
         return (np.zeros(0, np.int64), np.zeros(0, np.int64), EMPTY, EMPTY)
+    parts = []
+    for at in range(0, len(symbols) - window + 1, BLOCK):
+        first, last, *hashes = _reaches(symbols[at: at + BLOCK + window - 1], window, seed)
+        parts.append((first + at, last + at, *hashes))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _reaches(symbols: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
     prefix = prefixes(symbols)
     at = np.arange(len(symbols) - seed + 1)
     grams = span_hashes(prefix, at, at + seed)
@@ -139,7 +156,30 @@ def _group(docs: np.ndarray, groups: int) -> np.ndarray:
     return (mix(docs.astype(np.int64).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
-def _ask(find: Callable, buckets: int, groups: int) -> Callable:
+def _surroundings(find: Callable) -> Callable:
+    """The distinct pairs of seed and reach of each text."""
+    def run(batches):
+        for batch in batches:
+            for text in batch.column(0):
+                *_, seeds, reach = find(plain(text.as_py()), None)
+                pairs = np.unique(np.column_stack([seeds, reach]).view(np.int64), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["seed", "reach"])
+    return run
+
+
+def hot_seeds(rows: DataFrame, find: Callable, size: int) -> np.ndarray:
+    """Seeds with very many different surroundings, sorted, judged by whole documents of about ``SAMPLE_BYTES`` in all.
+
+    The sample has less than ``SAMPLE_BYTES / HOT`` of them at any size of ``rows``. What is found doesn't depend on
+    them; they only decide where reaches meet.
+    """
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.lit(size / 1e6)
+    seen = rows.where(chance < SAMPLE_BYTES).select("text").mapInArrow(_surroundings(find), "seed long, reach long")
+    often = seen.distinct().groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") >= HOT).select("seed")
+    return np.sort(often.toArrow()["seed"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _ask(find: Callable, buckets: int, groups: int, hot: np.ndarray) -> Callable:
     """Send each distinct reach of a batch once, for its smallest document; the batch's others are covered by that."""
     def run(batches):
         for batch in batches:
@@ -157,14 +197,18 @@ def _ask(find: Callable, buckets: int, groups: int) -> Callable:
             new = np.append(True, key[1:] != key[:-1])[: len(key)]
             least = docs[new][np.cumsum(new) - 1] if len(key) else docs
             late = docs > least
-            yield from _packed(ASK, (seeds[new] % np.uint64(buckets)).astype(np.int64), docs[new], seeds[new], reach[new])
+            meet = np.where(np.isin(seeds[new], hot), key[new], seeds[new])
+            yield from _packed(ASK, (meet % np.uint64(buckets)).astype(np.int64), docs[new], seeds[new], reach[new])
             # These go past the comparison, spread over its tasks.
             yield from _packed(COVERED, _group(docs[late], groups) % buckets, docs[late], key[late])
     return run
 
 
-def _judge(groups: int, open_too: bool) -> Callable:
-    """Answers for the reaches of one bucket: covered by a smaller document, or open where only seeds agree."""
+def _judge(groups: int, open_too: bool, hot: np.ndarray) -> Callable:
+    """Answers for the reaches of one bucket: covered by a smaller document, or open where only seeds agree.
+
+    The other reaches of a hot seed are in other buckets, so it is open wherever it isn't covered.
+    """
     def run(table: pa.Table) -> pa.Table:
         out = []
         docs, keys, _ = _unpacked(table, COVERED)
@@ -181,7 +225,7 @@ def _judge(groups: int, open_too: bool) -> Callable:
             if open_too:
                 begin, number = np.flatnonzero(seed), np.cumsum(seed) - 1
                 several = (np.minimum.reduceat(docs, begin) < np.maximum.reduceat(docs, begin)) & (np.add.reduceat(same.astype(np.int64), begin) > 1)
-                open_ = several[number] & ~covered
+                open_ = (several[number] | np.isin(seeds, hot)) & ~covered
                 out += _packed(OPEN, _group(docs[open_], groups), docs[open_], keys[open_])
         return pa.Table.from_batches(out, KEYS_TYPE)
     return run
@@ -248,9 +292,9 @@ def remove_repeats(docs: DataFrame, symbols: type[Bytes], window: int, seed: int
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, groups = 1 + size // BUCKET_BYTES, 1 + size // GROUP_BYTES
 
-    def step(rows: DataFrame, find: Callable, open_too: bool) -> DataFrame:
-        asked = rows.where("doc_id is not null").select("doc_id", "text", "open").mapInArrow(_ask(find, buckets, groups), KEYS)
-        answers = asked.groupBy("bucket").applyInArrow(_judge(groups, open_too), KEYS)
+    def step(rows: DataFrame, find: Callable, open_too: bool, hot: np.ndarray) -> DataFrame:
+        asked = rows.where("doc_id is not null").select("doc_id", "text", "open").mapInArrow(_ask(find, buckets, groups, hot), KEYS)
+        answers = asked.groupBy("bucket").applyInArrow(_judge(groups, open_too, hot), KEYS)
         number = F.arrow_udf(lambda ids: pa.array(_group(np.asarray(ids.fill_null(0)), groups)), "long")
         text = F.arrow_udf(compressed, "binary")("text")
         return (rows.withColumns({"bucket": number("doc_id"), "text": text}).groupBy("bucket").cogroup(answers.groupBy("bucket"))
@@ -260,8 +304,8 @@ def remove_repeats(docs: DataFrame, symbols: type[Bytes], window: int, seed: int
     single = lambda raw, places: single_windows(symbols(raw).symbols, window, np.frombuffer(places, "<i4").astype(np.int64))
     none = F.lit(None).cast("binary")
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), none.alias("covered"), none.alias("open"))
-    first = stored(step(rows, whole, True), "repeats")
-    second = step(first.where("text is not null").select("doc_id", "text", "covered", "open"), single, False)
+    first = stored(step(rows, whole, True, hot_seeds(rows, whole, size)), "repeats")
+    second = step(first.where("text is not null").select("doc_id", "text", "covered", "open"), single, False, EMPTY)
     return first.where("text is null").union(second).drop("text", "covered", "open")
 
 

@@ -107,7 +107,9 @@ def test_signatures_estimate_similarity(similar):
     (repeats.repeated_bytes, lambda t: (t or "").encode(), bytes, 50),
     (repeats.repeated_words, lambda t: tuple(re.findall(GAPS, t or "")), lambda w: " ".join(w).encode(), 13),
 ])
-def test_repeats_match_a_search_of_every_window(docs, texts, operator, split, join, window):
+@pytest.mark.parametrize("hot", [repeats.HOT, 2])
+def test_repeats_match_a_search_of_every_window(docs, texts, operator, split, join, window, hot, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT", hot)
     seen, removed = {}, 0
     sequences = [split(t) for t in texts]
     for k, s in enumerate(sequences):
@@ -127,11 +129,34 @@ def test_repeats_match_a_search_of_every_window(docs, texts, operator, split, jo
     assert removed and len(got) == len(texts)
 
 
+def test_hot_seeds_are_phrases_with_many_surroundings(spark):
+    phrase = "exactly these common words "
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefgh", k=12))
+    rows = spark.createDataFrame([(k, f"{word()} {word()} {word()} {phrase}{word()} {word()} {word()}") for k in range(600)], "doc_id long, text string")
+    find = lambda raw, places: repeats.reaches(np.frombuffer(raw, np.uint8), 50, 20)
+    rows = rows.withColumn("text", F.col("text").cast("binary"))
+    hot = repeats.hot_seeds(rows, find, 60_000)
+    assert 0 < len(hot) <= len(phrase) - 20 + 1
+    assert len(repeats.hot_seeds(rows.limit(100), find, 10_000)) == 0
+
+
+@pytest.mark.parametrize("size", [49, 50, 51, 149, 150, 5000])
+def test_long_texts_have_the_same_seeds_in_blocks(size, monkeypatch):
+    text = np.random.default_rng(size).integers(97, 100, size).astype(np.uint8)
+    of_windows = lambda first, last, seeds, _: np.repeat(seeds, last - first + 1)
+    whole = of_windows(*repeats.reaches(text, 50, 20))
+    monkeypatch.setattr(repeats, "BLOCK", 100)
+    first, last, *_ = blocks = repeats.reaches(text, 50, 20)
+    assert len(whole) == max(0, size - 49) and np.array_equal(of_windows(*blocks), whole)
+    assert np.array_equal(first[1:], last[:-1] + 1)
+
+
 def test_reaches_of_one_seed_differ_in_all_bits():
     """Two documents share a seed, and their reaches agree in the lower half of the hash only."""
     seeds, reach = np.full(2, 7, np.uint64), np.array([5, 5 + (1 << 32)], np.uint64)
     asked = pa.Table.from_batches(repeats._packed(repeats.ASK, np.zeros(2, np.int64), np.array([1, 2]), seeds, reach))
-    answers = repeats._judge(1, True)(asked)
+    answers = repeats._judge(1, True, repeats.EMPTY)(asked)
     assert len(repeats._unpacked(answers, repeats.COVERED)[0]) == 0
     assert sorted(repeats._unpacked(answers, repeats.OPEN)[0]) == [1, 2]
 
