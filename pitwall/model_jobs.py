@@ -16,6 +16,7 @@ from pitwall.operators.entries import starts
 from pitwall.operators.metrics import lift_gains, model_curves, report_by_model
 from pitwall.operators.outlook import upcoming_features
 from pitwall.operators.prepare import IN_RACE_COLUMNS, LEAKAGE_COLUMNS, stratified_split, training_matrix as _matrix
+from pitwall.operators.ranking import race_odds
 from pitwall.plans import scoring, training
 from pitwall.plans.drift import input_drift
 from pitwall.plans.features import FEATURE_COLUMNS, build_feature_table, preview
@@ -192,6 +193,15 @@ def replay_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         load_table(spark, root, "drivers"), load_table(spark, root, "constructors"))
 
 
+def race_podium_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Podium chances that add up to the three places of each race, for past and upcoming races."""
+    columns = lambda df, upcoming: df.select("raceId", "driverId", F.lit(upcoming).alias("upcoming"), "podium_probability")
+    upcoming = columns(upcoming_race_forecast(spark, root), True)  # fails where no model is saved
+    chances = columns(replay_leaderboard(spark, root), False).union(upcoming)
+    # Scored once, as the chances are needed for the races' factors and for the rows.
+    return race_odds(chances.checkpoint())
+
+
 def what_if_leaderboard(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Every circuit's simulated next race ranked by predicted podium chance."""
     return scoring.what_if_leaderboard(features(spark, root), _bundle(spark, root), seed)
