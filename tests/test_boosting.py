@@ -59,6 +59,33 @@ def test_few_jobs_per_round(spark, rows):
     assert used[1] - used[0] <= 10 * 3
 
 
+def test_one_job_for_each_tree(spark, rows):
+    """Deeper trees take no more jobs. Besides, margins are stored now and then, but only along with a tree."""
+    spark.sparkContext.setJobGroup("moderate table", "")
+    count = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup("moderate table"))
+    try:
+        used = []
+        for rounds in (2, 22):
+            before = count()
+            boosting.fit_boosted_trees(rows, COLUMNS, GBTClassifier(maxIter=rounds, maxDepth=5))
+            used.append(count() - before)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert used[1] - used[0] <= 20
+
+
+@pytest.mark.parametrize("label", ["label", "double(0)", "double(a > 7)"])
+def test_moving_rows_leaves_the_model_as_it_is(rows, monkeypatch, label):
+    """Also where roots, or all nodes below them, can't be split."""
+    some = rows.withColumn("label", F.expr(label))
+    estimator = GBTClassifier(maxIter=7, maxDepth=4, subsamplingRate=0.9, featureSubsetStrategy="0.6", seed=5)
+    monkeypatch.setattr(boosting, "TREES_ON_THE_WAY", 3)
+    moved = boosting.fit_boosted_trees(some, COLUMNS, estimator)
+    monkeypatch.setattr(boosting, "MOST_ROWS_DEALT", 0)
+    kept = boosting.fit_boosted_trees(some, COLUMNS, estimator)
+    assert moved.toDebugString.split("\n", 1)[1] == kept.toDebugString.split("\n", 1)[1]
+
+
 def test_rows_without_a_label_are_an_error(rows):
     for bad in (rows.where("false"), rows.withColumn("label", F.when(F.col("id") > 5, F.col("label")))):
         with pytest.raises(ValueError, match="label"):
